@@ -85,16 +85,21 @@ def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_receipts_per_client_month(
-    spark: SparkSession, tables_dir: str, rsd: float = 0.01
+    spark: SparkSession, tables_dir: str, lg_config_k: int = 14
 ) -> DataFrame:
     """Estimated distinct receipts per client and month over both cleaned feeds.
 
-    A HyperLogLog++ sketch per group keeps the work and the shuffle independent
-    of how many receipts a client has; ``rsd`` is the relative standard error.
+    A mergeable HLL sketch per group (DataSketches, ``2**lg_config_k``
+    buckets) keeps work and shuffle independent of how many receipts a client
+    has.  Small groups stay in the sketch's exact list mode; large ones have a
+    relative standard error near ``1.04 / sqrt(2**lg_config_k)`` (0.8% at 14).
     """
     c = clean_feeds(spark, tables_dir)
+    # The sketch skips empty strings, but an id of only spaces cleans to ''
+    # and is a receipt; a fixed prefix keeps ids distinct and non-empty.
+    key = F.concat(F.lit("#"), F.col("stt"))
     return c.groupBy("client_code", F.trunc(F.col("date").cast("date"), "month").alias("month")).agg(
-        F.approx_count_distinct("stt", rsd).cast("double").alias("est_receipts")
+        F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)).cast("double").alias("est_receipts")
     )
 
 
