@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.functions.cleaning import truncate_total
 from ledgerkit.operators.cleaning import clean_feed as clean_rows
 from ledgerkit.operators.merging import (
     latest_per_key,
@@ -170,27 +171,52 @@ def summary_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def policy_summary_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the default summary and the recency, max-side summary disagree.
 
-    The max-side rows are first added up per calendar day and client.  Both
-    summaries come from one per-receipt aggregation of the cleaned feeds.
+    The max-side lines (per timestamp and client) are added up per calendar
+    day and client.  Both ledgers come from one per-receipt aggregation; their
+    rows, tagged, go through one aggregation per (policy, date or timestamp,
+    client) and one per (day, client) that puts both policies side by side,
+    so the feeds are scanned once and no join is needed.
     """
     cand = receipt_candidates(clean_feeds(spark, tables_dir))
-    d = billing_summary(priority_ledger(cand)).select(
-        "date",
-        "client_code",
-        F.col("stt_count").alias("d_stt_count"),
-        F.col("debit").alias("d_debit"),
-        F.col("credit").alias("d_credit"),
-    )
-    r = (
-        billing_summary_max_side(recency_ledger(cand))
-        .groupBy(F.col("date").cast("date").alias("date"), "client_code")
-        .agg(
-            F.sum("STT Count").cast("bigint").alias("r_stt_count"),
-            F.sum("Debit").cast("bigint").alias("r_debit"),
-            F.sum("Credit").cast("bigint").alias("r_credit"),
+    p = F.coalesce(F.col("f2"), F.col("f1"))
+    r = F.col("recent")
+
+    def tagged(default: bool, key, w) -> Column:
+        return F.struct(
+            F.lit(default).alias("d"),
+            key.cast("timestamp_ntz").alias("key"),
+            w.client_code.alias("client_code"),
+            w.client_type.alias("client_type"),
+            w.amount.alias("amount"),
         )
+
+    rows = cand.select(F.inline(F.array(tagged(True, p.day, p), tagged(False, r.ts, r))))
+    is_c, is_v = F.col("client_type") == "C", F.col("client_type") == "V"
+    groups = rows.groupBy("d", "key", "client_code").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(is_c).alias("nc"),
+        F.count_if(is_v).alias("nv"),
+        F.sum(F.when(is_c, F.col("amount"))).alias("sc"),
+        F.sum(F.when(is_v, F.col("amount"))).alias("sv"),
+    )
+    billed = F.col("d") | (F.col("nc") + F.col("nv") > 0)
+    lines = groups.where(billed).select(
+        "d",
+        F.col("key").cast("date").alias("date"),
+        "client_code",
+        F.when(F.col("d"), F.col("n")).otherwise(F.greatest("nc", "nv")).alias("cnt"),
+        truncate_total(F.col("sc")).alias("deb"),
+        truncate_total(F.col("sv")).alias("cred"),
     )
-    j = d.join(r, ["date", "client_code"], "full_outer")
+
+    def side(default: bool, prefix: str) -> list:
+        mine = F.col("d") == F.lit(default)
+        return [
+            F.sum(F.when(mine, F.col(c))).cast("bigint").alias(f"{prefix}_{name}")
+            for c, name in (("cnt", "stt_count"), ("deb", "debit"), ("cred", "credit"))
+        ]
+
+    j = lines.groupBy("date", "client_code").agg(*side(True, "d"), *side(False, "r"))
     same = (
         F.col("d_stt_count").eqNullSafe(F.col("r_stt_count"))
         & F.col("d_debit").eqNullSafe(F.col("r_debit"))

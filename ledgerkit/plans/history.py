@@ -43,39 +43,55 @@ def history_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summary_change_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Billing lines the next run adds, removes or changes versus the summary before it.
 
-    Both ledgers come from one aggregation per receipt (winner over the
-    history, winner over history plus pending rows).
+    One aggregation per receipt yields its winner over the history and over
+    history plus pending rows; both winners, tagged, feed one aggregation per
+    (date, client) that computes the old and the new line side by side, so
+    the inputs are scanned once and no join is needed.
     """
     rows = staged_with_pending(spark, tables_dir)
     cand = rows.groupBy("stt").agg(
         F.max(F.when(~F.col("pending"), staged_rank())).alias("before"),
         F.max(staged_rank()).alias("after"),
     )
-    old = billing_summary(
-        cand.where(F.col("before").isNotNull()).select("stt", *_ledger_fields("before"))
-    )
-    new = billing_summary(cand.select("stt", *_ledger_fields("after")))
-    j = old.select(
-        "date",
-        "client_code",
-        *[F.col(c).alias(f"old_{c}") for c in ("stt_count", "debit", "credit")],
-        F.lit(True).alias("in_old"),
-    ).join(
-        new.select(
-            "date",
-            "client_code",
-            *[F.col(c).alias(f"new_{c}") for c in ("stt_count", "debit", "credit")],
-            F.lit(True).alias("in_new"),
-        ),
-        ["date", "client_code"],
-        "full_outer",
-    )
+    tagged = cand.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit(True).alias("old"), F.col("before").alias("w")),
+                F.struct(F.lit(False).alias("old"), F.col("after").alias("w")),
+            )
+        )
+    ).where(F.col("w").isNotNull())
+    side = F.col("w.client_type")
+    amount = F.col("w.amount")
+
+    def figures(old: bool, prefix: str) -> list:
+        mine = F.col("old") == F.lit(old)
+        return [
+            F.count_if(mine).alias(f"{prefix}_n"),
+            F.sum(F.when(mine & (side == "C"), amount)).alias(f"{prefix}_c"),
+            F.sum(F.when(mine & (side == "V"), amount)).alias(f"{prefix}_v"),
+        ]
+
+    g = tagged.groupBy(
+        F.col("w.date").alias("date"), F.col("w.client_code").alias("client_code")
+    ).agg(*figures(True, "o"), *figures(False, "n"))
+
+    def line(prefix: str, out: str) -> list:
+        present = F.col(f"{prefix}_n") > 0
+        zero = F.lit(0).cast("bigint")
+        return [
+            F.when(present, F.col(f"{prefix}_n")).alias(f"{out}_stt_count"),
+            F.when(present, F.coalesce(F.col(f"{prefix}_c").cast("bigint"), zero)).alias(f"{out}_debit"),
+            F.when(present, F.coalesce(F.col(f"{prefix}_v").cast("bigint"), zero)).alias(f"{out}_credit"),
+        ]
+
+    j = g.select("date", "client_code", *line("o", "old"), *line("n", "new"))
     same = F.lit(True)
     for c in ("stt_count", "debit", "credit"):
         same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
     status = (
-        F.when(F.col("in_old").isNull(), "added")
-        .when(F.col("in_new").isNull(), "removed")
+        F.when(F.col("old_stt_count").isNull(), "added")
+        .when(F.col("new_stt_count").isNull(), "removed")
         .otherwise("changed")
     )
     return j.where(~same).select(
