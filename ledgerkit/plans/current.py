@@ -13,9 +13,7 @@ from ledgerkit.operators.merging import (
     latest_per_key,
     merge_by_priority,
     merge_by_recency,
-    priority_ledger,
     receipt_candidates,
-    recency_ledger,
 )
 from ledgerkit.operators.summary import (
     billing_summary,

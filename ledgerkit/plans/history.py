@@ -14,7 +14,6 @@ from pyspark.sql.window import Window
 
 from ledgerkit.operators.merging import VALUE_FIELDS, staged_ledger, staged_rank
 from ledgerkit.operators.staging import next_load_id, pending_rows
-from ledgerkit.operators.summary import billing_summary
 from ledgerkit.plans.inputs import clean_feeds, staged_history, staging
 
 
