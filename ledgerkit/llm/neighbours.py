@@ -10,6 +10,7 @@ k-th best is abandoned.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,7 @@ def scan(ids: np.ndarray, x: np.ndarray, query_id: int, q: np.ndarray, turned: n
 
 
 def search(
-    vectors: DataFrame, is_query, k: int = 20, probes: int = 16, doubt: float = 2.1, id_col: str = "vec_id", vector_col: str = "embedding"
+    vectors: DataFrame, is_query, k: int = 20, probed: float = 0.65, doubt: float = 2.1, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` nearest rows.
 
@@ -86,6 +87,9 @@ def search(
     another length than most, or hold a null or a number that is not finite take no part.  With
     fewer than ``k`` candidates all that are found are returned, and ties go to the smaller id.
 
+    Each query looks through the share ``probed`` of all lists.  Vectors without clusters need over
+    half of them for a recall of 0.9; clustered ones need far less.
+
     Centres are fitted on at most ``SAMPLE`` vectors chosen by hash; every vector is indexed.  A
     list of any length is cut into blocks of about ``BLOCK_VECTORS``, so one very common vector
     burdens no single task.
@@ -104,6 +108,7 @@ def search(
     rows = rows.where(F.size("v") == size)
     sample = np.array([r[0] for r in rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").collect()], np.float32)
     middle = centres(lifted(sample, norm), max(1, min(MOST_LISTS, total // LIST_ROWS)))
+    probes = ceil(probed * len(middle))
     turn = np.linalg.qr(np.random.default_rng(9).normal(size=(size + 1, size + 1)))[0].astype(np.float32)
 
     def matrix(column: pa.Array) -> np.ndarray:

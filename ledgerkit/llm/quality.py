@@ -15,27 +15,31 @@ from ledgerkit.llm.text import WORD_CHAR, words
 
 @dataclass(frozen=True)
 class Rule:
-    """A vote on one measure: good within ``good``, bad outside ``fair`` and none in between."""
+    """A vote on one measure: bad outside ``fair``, good within ``good`` and none otherwise.
+
+    Without ``good`` the rule only speaks against texts.
+    """
 
     name: str
     measure: str
-    good: tuple[float, float]
     fair: tuple[float, float]
+    good: tuple[float, float] | None = None
 
     def vote(self) -> Column:
         x = F.expr(self.measure)
-        return F.when(x.between(*self.good), 1).when(~x.between(*self.fair), 0)
+        vote = F.when(~x.between(*self.fair), 0)
+        return vote.when(x.between(*self.good), 1) if self.good else vote
 
 
 # Measures are SQL over the columns of ``text_measures``.
 RULES = (
-    Rule("length", "n_words", (100, 1e6), (50, 1e7)),
-    Rule("word_length", "try_divide(word_chars, n_words)", (3, 9), (2, 15)),
-    Rule("symbols", "try_divide(n_symbols, n_words)", (0, 0.02), (0, 0.1)),
-    Rule("repeated_lines", "n_dup_lines / greatest(n_lines, 1)", (0, 0.1), (0, 0.3)),
-    Rule("repeated_words", "try_divide(n_repeat_words, n_words)", (0, 0.2), (0, 0.5)),
-    Rule("capitals", "try_divide(n_capitals, word_chars)", (0, 0.1), (0, 0.3)),
-    Rule("small_letters", "try_divide(n_small, word_chars)", (0.6, 1), (0.3, 1)),
+    Rule("symbols", "try_divide(n_symbols, n_words)", (0, 0.1), good=(0, 0.02)),
+    Rule("marks", "try_divide(n_marks, n_words)", (0, 0.45), good=(0, 0.3)),
+    Rule("small_letters", "try_divide(n_small, word_chars)", (0.8, 1), good=(0.88, 1)),
+    Rule("capitals", "try_divide(n_capitals, word_chars)", (0, 0.3)),
+    Rule("word_length", "try_divide(word_chars, n_words)", (2, 15)),
+    Rule("repeated_lines", "n_dup_lines / greatest(n_lines, 1)", (0, 0.3)),
+    Rule("repeated_words", "try_divide(n_repeat_words, n_words)", (0, 0.4)),
 )
 
 
@@ -66,6 +70,7 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             id_col,
             words(F.col("text")).alias("w"),
             without(r"[#*$%&|<>]").alias("n_symbols"),
+            without(r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D]+").alias("n_marks"),
             without(r"\p{Lu}+").alias("n_capitals"),
             without(r"\p{Ll}+").alias("n_small"),
             F.filter(F.split("text", "\n", -1), lambda x: x.rlike(WORD_CHAR)).alias("lines"),
@@ -84,6 +89,7 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
             F.size("lines").cast("long").alias("n_lines"),
+            "n_marks",
             "n_capitals",
             "n_small",
         )

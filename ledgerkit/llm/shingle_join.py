@@ -2,7 +2,7 @@
 
 Two sets are linked if they share at least three quarters of their union.  Shingles are put in one
 order for all sets, frequent ones last.  Linked sets then share an element within the first quarter
-or so of each, which is all that has to be compared:
+or so of each, and where they first do, enough must follow in both.  So only that is compared:
 
 - small sets list every pair of elements of that prefix, and sets with a pair in common meet at it;
 - large sets list single elements, and sets on an element's list meet there.
@@ -108,12 +108,20 @@ def _small_set_size(sets: DataFrame) -> int:
 
 
 def _meetings(sets: DataFrame) -> DataFrame:
-    """Where sets meet: ``key``, ``id`` and ``n``, for keys that at least two sets have."""
+    """Where sets meet: ``key``, ``id``, ``n`` and ``most``, for keys that at least two sets have.
+
+    ``most`` is what the set can have in common with one it first meets here: what it met, and all
+    that follows in its order.
+    """
     border = _small_set_size(sets)
-    large = sets.where(4 * F.col("n") > 3 * border).select("id", "n", F.explode(F.slice("prefix", 1, F.col("k"))).alias("key"))
-    p = F.col("prefix")
-    pairs = F.flatten(F.transform(p, lambda x, i: F.transform(F.slice(p, i + 2, F.size(p)), lambda y: F.xxhash64(x, y))))
-    small = sets.where(F.col("n") <= border).select("id", "n", F.explode(pairs).alias("key"))
+    p, n = F.col("prefix"), F.col("n")
+    single = F.transform(F.slice(p, 1, F.col("k")), lambda x, i: F.struct(x.alias("key"), (n - i).alias("most")))
+    # The later element of a pair stands at i + j + 2, counted from 1.
+    after = lambda x, i: F.transform(
+        F.slice(p, i + 2, F.size(p)), lambda y, j: F.struct(F.xxhash64(x, y).alias("key"), (n - i - j).alias("most"))
+    )
+    large = sets.where(4 * n > 3 * border).select("id", "n", F.inline(single))
+    small = sets.where(n <= border).select("id", "n", F.inline(F.flatten(F.transform(p, after))))
     every = large.union(small)
     shared = every.groupBy("key").agg(F.count("*").alias("c")).where("c > 1").select("key")
     return stored(every.join(shared, "key"), "shingle-meetings")
@@ -153,20 +161,23 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     classes = stored(classes.select("id", "n", "d1", "d2", "p.*"), "shingle-classes")
     meet = _meetings(classes)
     sets = _whole_sets(texts, meet.select("id").distinct())
-    near = lambda a, b: (4 * F.least(a, b) >= 3 * F.greatest(a, b))
+    # Sets of n and m elements are linked if they share at least 3/7 of n + m.
+    enough = lambda x, y: 7 * F.least(x["most"], y["most"]) >= 3 * (x["n"] + y["n"])
 
-    first = meet.groupBy("key").agg(F.min(F.struct("id", "n")).alias("f"))
-    stars = meet.join(first, "key").where((F.col("id") > F.col("f.id")) & near(F.col("n"), F.col("f.n")))
+    first = meet.groupBy("key").agg(F.min(F.struct("id", "n", "most")).alias("f"))
+    own = {"n": F.col("n"), "most": F.col("most")}
+    stars = meet.join(first, "key").where((F.col("id") > F.col("f.id")) & enough(own, F.col("f")))
     tried = stored(stars.select(F.col("f.id").alias("a"), F.col("id").alias("b")).distinct(), "shingle-pairs")
     links = stored(_linked(tried, sets), "shingle-links")
     roots = components(links)
 
-    placed = meet.join(roots, "id", "left").select("key", "id", "n", F.coalesce("root", "id").alias("root"))
+    placed = meet.join(roots, "id", "left").select("key", "id", "n", "most", F.coalesce("root", "id").alias("root"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("key")
     open_ = stored(placed.join(mixed, "key"), "shingle-open")
-    other = open_.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"))
-    rest = open_.withColumnRenamed("id", "a").join(other, "key").where((F.col("a") < F.col("b")) & (F.col("root") != F.col("other")) & near(F.col("n"), F.col("m")))
-    rest = rest.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+    other = open_.select("key", F.col("id").alias("b"), F.col("root").alias("other"), F.struct("n", "most").alias("o"))
+    apart = (F.col("id") < F.col("b")) & (F.col("root") != F.col("other")) & enough(own, F.col("o"))
+    rest = open_.join(other, "key").where(apart).select(F.col("id").alias("a"), "b").distinct()
+    rest = rest.join(tried, ["a", "b"], "left_anti")
     roots = components(links.union(_linked(rest, sets)))
 
     named = classes.join(roots, "id", "left").select("n", "d1", "d2", F.coalesce("root", "id").alias("component_id"))
