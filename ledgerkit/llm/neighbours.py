@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from ledgerkit.llm.storage import stored
 
 SAMPLE = 20_000
-LIST_ROWS, MOST_LISTS = 1_000, 4_096
-BLOCK_VECTORS, BLOCK_QUERIES = 1_024, 256
+LIST_ROWS, LEAST_LISTS, MOST_LISTS = 16_000, 32, 4_096
+BLOCK_VECTORS, BLOCK_QUERIES = 16_000, 256
 STEP = 16
 
 
@@ -107,7 +107,7 @@ def search(
     size, total, norm = usual
     rows = rows.where(F.size("v") == size)
     sample = np.array([r[0] for r in rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").collect()], np.float32)
-    middle = centres(lifted(sample, norm), max(1, min(MOST_LISTS, total // LIST_ROWS)))
+    middle = centres(lifted(sample, norm), max(LEAST_LISTS, min(MOST_LISTS, total // LIST_ROWS)))
     probes = ceil(probed * len(middle))
     turn = np.linalg.qr(np.random.default_rng(9).normal(size=(size + 1, size + 1)))[0].astype(np.float32)
 
@@ -141,6 +141,7 @@ def search(
     queries = blocks.where("asks").select("list", F.col("ids").alias("query_ids"), F.col("v").alias("q"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worst: dict[int, float] = {}  # the k-th best score of each query so far in this task
         for b in batches:
             for i in range(b.num_rows):
                 ids, x, query_ids, q = (b.column(n)[i].values.to_numpy(zero_copy_only=False) for n in ("ids", "v", "query_ids", "q"))
@@ -149,7 +150,13 @@ def search(
                 q_turned = np.column_stack([q, np.zeros(len(q), np.float32)]) @ turn
                 # Scaling a query leaves its order; at the vectors' length, distances are comparable.
                 q_turned *= norm / np.linalg.norm(q_turned, axis=1, keepdims=True)
-                found = [scan(ids, x, n, q[j], turned, q_turned[j], k, doubt) for j, n in enumerate(query_ids.tolist())]
+                found = []
+                for j, n in enumerate(query_ids.tolist()):
+                    near, score = scan(ids, x, n, q[j], turned, q_turned[j], k, doubt)
+                    keep = score >= worst.get(n, -np.inf)
+                    found.append((near[keep], score[keep]))
+                    if len(score) == k:
+                        worst[n] = max(worst.get(n, -np.inf), float(score[-1]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.repeat(query_ids, [len(f[0]) for f in found])),
