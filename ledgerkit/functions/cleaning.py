@@ -91,10 +91,22 @@ def parse_date(raw: Column) -> Column:
     )
 
 
+def _decimal(raw: Column) -> Column:
+    """The amount, or null when the text is no decimal below 1e22 in magnitude.
+
+    Zeros with an exponent and exponents of four digits or more are settled from
+    the text: casts overflow on them.
+    """
+    s = strip_ws(raw)
+    zero = s.rlike(r"^[+-]?[0.]+([eE].*)?$") | s.rlike(r"[eE]-0*[1-9][0-9]{3,}$")
+    huge = s.rlike(r"[eE][+]?0*[1-9][0-9]{3,}$")
+    settled = F.when(zero, F.lit("0")).when(~huge, s)
+    return F.when(s.rlike(DECIMAL_TEXT), settled).try_cast(AMOUNT_TYPE)
+
+
 def amount_parses(raw: Column) -> Column:
     """True when the amount text is a decimal number below 1e22 in magnitude."""
-    s = strip_ws(raw)
-    return s.rlike(DECIMAL_TEXT) & s.try_cast(AMOUNT_TYPE).isNotNull()
+    return _decimal(raw).isNotNull()
 
 
 def parse_amount(raw: Column) -> Column:
@@ -103,11 +115,7 @@ def parse_amount(raw: Column) -> Column:
     Anything that is not a plain or exponent-notation decimal, and magnitudes
     of 1e22 or more, give 0: the row is kept and bills nothing.
     """
-    s = strip_ws(raw)
-    return F.coalesce(
-        F.when(s.rlike(DECIMAL_TEXT), s.try_cast(AMOUNT_TYPE)),
-        F.lit(0).cast(AMOUNT_TYPE),
-    )
+    return F.coalesce(_decimal(raw), F.lit(0).cast(AMOUNT_TYPE))
 
 
 def normalize_side(raw: Column) -> Column:
@@ -120,6 +128,12 @@ def calendar_day(ts: Column) -> Column:
     return ts.cast("date")
 
 
-def truncate_total(total: Column) -> Column:
-    """Truncate a decimal total toward zero to a whole number; 0 when absent."""
-    return F.coalesce(total.cast("bigint"), F.lit(0).cast("bigint"))
+def truncate_total(total: Column, *group: str) -> Column:
+    """Truncate a decimal total toward zero to a whole number; 0 when absent.
+
+    A total too large for ``BIGINT`` is an error that gives the values of ``group``.
+    """
+    whole = total.try_cast("bigint")
+    error = F.raise_error(F.concat_ws(" ", F.lit("total too large for a bigint:"), total.cast("string"), *(F.col(c).cast("string") for c in group)))
+    checked = F.when(total.isNotNull() & whole.isNull(), error.cast("bigint")).otherwise(whole)
+    return F.coalesce(checked, F.lit(0).cast("bigint"))

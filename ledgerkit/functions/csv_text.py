@@ -1,7 +1,7 @@
 """Column expressions that parse raw CSV text lines.
 
-Fields are split on commas outside double quotes; a field enclosed in double
-quotes loses them and a doubled quote inside stands for one quote character.
+Fields are split on commas from left to right; a field enclosed in double
+quotes may hold commas and loses the quotes and a doubled quote inside stands for one quote character.
 Everything is a built-in expression, so parsing runs inside generated code.
 """
 
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.cleaning import strip_ws
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-QUOTED_FIELD = r'^"(.*)"$'
+# One field with the comma before it: either a whole quoted field, or all up to the next comma.
+# Possessive quantifiers never go back, so a line takes time in proportion to its length.
+FIELD = r',(?:"[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
+QUOTED_FIELD = r'(?s)^"(.*)"$'
 
 
 def unquote(field: Column) -> Column:
@@ -26,8 +26,8 @@ def unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The line's fields as an array of strings, quotes resolved; empty fields are null."""
-    raw = F.split(line, UNQUOTED_COMMA, -1)
-    return F.transform(raw, lambda f: F.when(f != "", unquote(f)))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(0))
+    return F.transform(raw, lambda f: F.when(f != ",", unquote(F.substring(f, F.lit(2), F.length(f)))))
 
 
 def header_names(line: Column) -> Column:

@@ -31,17 +31,8 @@ def billing_summary(ledger: DataFrame) -> DataFrame:
     """
     return ledger.groupBy("date", "client_code").agg(
         F.count(F.lit(1)).alias("stt_count"),
-        truncate_total(_side_total(DEBIT_SIDE)).alias("debit"),
-        truncate_total(_side_total(CREDIT_SIDE)).alias("credit"),
-    )
-
-
-def exact_side_totals(ledger: DataFrame) -> DataFrame:
-    """Per (date, client): receipt count and the exact, untruncated side totals."""
-    return ledger.groupBy("date", "client_code").agg(
-        F.count(F.lit(1)).alias("stt_count"),
-        F.coalesce(_side_total(DEBIT_SIDE), F.lit(0)).alias("debit_exact"),
-        F.coalesce(_side_total(CREDIT_SIDE), F.lit(0)).alias("credit_exact"),
+        truncate_total(_side_total(DEBIT_SIDE), "date", "client_code").alias("debit"),
+        truncate_total(_side_total(CREDIT_SIDE), "date", "client_code").alias("credit"),
     )
 
 

@@ -34,11 +34,6 @@ def rerun_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged_ledger(staged_with_pending(spark, tables_dir))
 
 
-def history_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger over the staging history alone."""
-    return staged_ledger(staged_history(spark, tables_dir))
-
-
 def summary_change_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Billing lines the next run adds, removes or changes versus the summary before it.
 

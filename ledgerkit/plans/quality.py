@@ -101,8 +101,3 @@ def approx_receipts_per_client_month(
     return c.groupBy("client_code", F.trunc(F.col("date").cast("date"), "month").alias("month")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)).cast("double").alias("est_receipts")
     )
-
-
-def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both feeds with their cleaning outcome attached (see :func:`classify`)."""
-    return classify(raw_feeds(spark, tables_dir))

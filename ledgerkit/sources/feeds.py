@@ -12,7 +12,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from ledgerkit.functions.csv_text import header_names, split_fields
 
 REQUIRED = ("stt", "date", "client_code", "client_type", "amount")
 LINEAGE = ("src_file", "line_no", "received_at")
@@ -71,40 +72,62 @@ def read_feed_table(spark: SparkSession, path: str, feed: int) -> DataFrame:
     return conform_feed(spark.read.parquet(path), feed)
 
 
+def plain_path(path: Column) -> Column:
+    """A file path from Spark's metadata without its percent encoding."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def _csv_records(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """The records of CSV files with their file, arrival and a position that rises in file order."""
+    text = spark.read.text(path, wholetext=multi_line).select(
+        "value",
+        plain_path(F.col("_metadata.file_path")).alias("src_file"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+    )
+    if multi_line:
+        records = F.regexp_extract_all("value", F.lit(r'(?:[^"\r\n]++|"[^"]*+"?+)++'), F.lit(0))
+        return text.select("src_file", "received_at", F.posexplode(records).alias("at", "line"))
+    # One task reads a split in order, and a split starts after at least as many bytes as any
+    # earlier task has rows, so its start plus the row's number in the task rises in file order.
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    line = F.regexp_replace("value", r"\r$", "")
+    return text.select("src_file", "received_at", (F.col("block") + row).alias("at"), line.alias("line")).where("trim(line) != ''")
+
+
 def read_feed_csv(
     spark: SparkSession, path: str, feed: int, multi_line: bool = False
 ) -> DataFrame:
     """Read delivered CSV files of one feed, every column as text.
 
-    Columns are matched by name, not position.  Lineage is taken from the file
-    metadata: ``src_file`` is the file path, ``received_at`` its modification
-    time and ``line_no`` a position that increases in file order (the line
-    number for files read in one split).  Set ``multi_line`` for files with
-    quoted line breaks; it makes each file a single, unsplittable task.
+    Columns are matched by name in each file, so files of a folder may order
+    them differently.  A file whose header lacks a column or names one twice
+    raises an error at once, and a row with more fields than its header when
+    it is read; both name the file.  Missing fields at a row's end are null.
+
+    Lineage comes from the file: ``src_file`` is its path, ``received_at`` its
+    modification time, and ``line_no`` rises in file order.  Set
+    ``multi_line`` for files with quoted line breaks; each file is then read
+    by a single task.
     """
-    reader = spark.read.options(
-        header=True,
-        inferSchema=False,
-        escape='"',
-        multiLine=multi_line,
-        mode="PERMISSIVE",
-    )
-    raw = reader.csv(path)
-    mapping = resolve_columns(raw.columns)
-    located = raw.select(
-        *[F.col(f"`{mapping[c]}`").alias(c) for c in REQUIRED],
-        F.col("_metadata.file_path").alias("src_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.monotonically_increasing_id().alias("_pos"),
+    records = _csv_records(spark, path, multi_line)
+    headers = records.groupBy("src_file").agg(F.min(F.struct("at", "line")).alias("first")).select(
+        F.col("src_file").alias("file"), F.col("first.at").alias("top"), header_names(F.col("first.line")).alias("names")
     )
-    # Rows of one split are read in order by one task, and a split holds at
-    # least as many bytes as lines, so block start + index within the split
-    # increases in file order.  The window is bounded by the split size.
-    split = Window.partitionBy("src_file", "_block").orderBy("_pos")
+    # Few files differ in their header, however many there are.
+    for names, file in headers.groupBy("names").agg(F.min("file")).collect():
+        try:
+            resolve_columns(names)
+        except (KeyError, ValueError) as e:
+            raise type(e)(f"{file}: {e.args[0]}") from None
+    position = lambda name: F.array_position("names", F.lit(name))
+    place = {c: position(c) for c in REQUIRED}
+    place["stt"] = F.when(position("stt") > 0, position("stt")).otherwise(position("number"))
+    fields = split_fields(F.col("line"))
+    too_long = F.raise_error(F.concat(F.lit("more fields than the header in "), "file", F.lit(": "), "line"))
+    rows = records.join(headers, (F.col("src_file") == F.col("file")) & (F.col("at") > F.col("top"))).withColumn("fields", fields)
+    checked = rows.withColumn("fields", F.when(F.size("fields") > F.size("names"), too_long.cast("array<string>")).otherwise(F.col("fields")))
     return conform_feed(
-        located.withColumn("line_no", F.col("_block") + F.row_number().over(split) + 1).drop(
-            "_block", "_pos"
-        ),
+        checked.select(*(F.get("fields", (p - 1).cast("int")).alias(c) for c, p in place.items()), "src_file", F.col("at").alias("line_no"), "received_at"),
         feed,
     )

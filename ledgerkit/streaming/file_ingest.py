@@ -19,6 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
 from ledgerkit.plans.uploads import INGEST_COLUMNS, ingest_lines
+from ledgerkit.session import path_exists
+from ledgerkit.sources.feeds import plain_path
 
 LOADED_SCHEMA = (
     "feed int, stt string, date timestamp_ntz, client_code string, client_type string, "
@@ -46,7 +48,7 @@ def number_lines(rows: DataFrame, landing_dir: str) -> DataFrame:
     offsets = splits.select(
         "path", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
     )
-    file_name = F.substring_index(F.col("path"), marker, -1)
+    file_name = F.substring_index(plain_path(F.col("path")), marker, -1)
     return rows.join(offsets, ["path", "block"]).select(
         file_name.alias("file_name"),
         F.regexp_extract(file_name, FEED_FOLDER, 1).cast("int").alias("feed"),
@@ -99,10 +101,9 @@ def start_file_ingest(
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema + ", batch bigint").parquet(path).drop("batch")
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema + ", batch bigint").parquet(path).drop("batch")
 
 
 def loaded_rows(spark: SparkSession, root: str) -> DataFrame:

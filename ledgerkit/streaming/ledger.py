@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerkit.operators.cleaning import clean_feed
 from ledgerkit.operators.merging import VALUE_FIELDS, keyed_upsert
+from ledgerkit.session import path_exists
 
 LEDGER_SCHEMA = "stt string, date date, client_code string, client_type string, amount decimal(28,6)"
 LEVELS_SCHEMA = (
@@ -81,6 +82,14 @@ class LedgerSink:
         return spark.read.schema(schema).parquet(self.path(table, batch_id))
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        # Every further use of the batch would run the stateful aggregation again.
+        updates = updates.persist()
+        try:
+            self._write(updates, batch_id)
+        finally:
+            updates.unpersist()
+
+    def _write(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         changed = _winners(updates)
         prev = self._read(spark, "ledger", LEDGER_SCHEMA, batch_id - 1)
@@ -139,10 +148,10 @@ def record_version(spark: SparkSession, root: str, batch_id: int) -> None:
 
 def latest_version(spark: SparkSession, root: str) -> int:
     """The newest complete version id (-1 before the first batch)."""
-    try:
-        v = spark.read.parquet(f"{root.rstrip('/')}/_versions").agg(F.max("batch_id")).first()[0]
-    except Exception:
+    path = f"{root.rstrip('/')}/_versions"
+    if not path_exists(spark, path):
         return -1
+    v = spark.read.schema("batch_id bigint").parquet(path).agg(F.max("batch_id")).first()[0]
     return -1 if v is None else int(v)
 
 

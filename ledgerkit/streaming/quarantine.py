@@ -18,6 +18,7 @@ from ledgerkit.operators.cleaning import (
     dropped_rows,
     kept_rows,
 )
+from ledgerkit.session import path_exists
 
 CLEAN_SCHEMA = (
     "feed int, stt string, date timestamp_ntz, client_code string, client_type string, "
@@ -61,10 +62,9 @@ def start_quarantine_stream(
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str, columns) -> DataFrame:
-    try:
-        return spark.read.schema(schema + ", batch bigint").parquet(path).select(*columns)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema + ", batch bigint").parquet(path).select(*columns)
 
 
 def routed_clean(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from feeds import (
     EDGE_MAX_SIDE,
     SIMPLE_FEED1,
     SIMPLE_FEED2,
+    SIMPLE_SUMMARY,
     feed_df,
     summary_dict,
 )
@@ -28,19 +29,13 @@ def cleaned(spark, f1, f2):
 
 def test_override_and_new_receipt(spark):
     ledger = merge_by_priority(cleaned(spark, SIMPLE_FEED1, SIMPLE_FEED2))
-    assert summary_dict(billing_summary(ledger)) == {
-        ("2025-11-01", "CL001"): (2, 1000, 500),
-        ("2025-11-02", "CL002"): (2, 300, 100),
-    }
+    assert summary_dict(billing_summary(ledger)) == SIMPLE_SUMMARY
 
 
 def test_max_side_counts_only_the_larger_side(spark):
     ledger = merge_by_recency(cleaned(spark, SIMPLE_FEED1, SIMPLE_FEED2))
     got = summary_dict(billing_summary_max_side(ledger), "STT Count", "Debit", "Credit")
-    assert got == {
-        ("2025-11-01", "CL001"): (1, 1000, 500),
-        ("2025-11-02", "CL002"): (1, 300, 100),
-    }
+    assert got == SIMPLE_SUMMARY | {("2026-03-04", "NORTH"): (2, 715, 9)}
 
 
 def test_edge_cases_default_policy(spark):
@@ -104,6 +99,9 @@ def test_parse_date(spark, text, expected):
         ("NaN", "0.000000"),
         ("Rp 5000", "0.000000"),
         ("99999999999999999999999", "0.000000"),
+        ("1e-999999999", "0.000000"),
+        ("1e999999999", "0.000000"),
+        ("25e-1", "2.500000"),
     ],
 )
 def test_parse_amount(spark, text, expected):
@@ -161,3 +159,33 @@ def test_totals_by_type_agree_with_summary(spark):
     ledger = merge_by_priority(cleaned(spark, EDGE_FEED1, EDGE_FEED2))
     t = totals_by_type(ledger)
     assert t.agg(F.sum("stt_count")).first()[0] == ledger.count()
+
+
+def test_zeros_are_no_coerced_amounts(spark):
+    from ledgerkit.functions.cleaning import amount_parses
+
+    texts = {"0e50": True, "1e-999999999": True, "0.0": True, "1e999999999": False, "abc": False, "1e22": False}
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert dict(df.select("s", amount_parses(F.col("s"))).collect()) == texts
+
+
+def test_a_total_beyond_bigint_names_its_group(spark):
+    feed = [("B1", "2026-03-04", "HUGE", "C", "100000000000000000000", "f.csv", 2, None)]
+    ledger = merge_by_priority(clean_feed(feed_df(spark, feed, 1)))
+    with pytest.raises(Exception, match="2026-03-04 HUGE"):
+        billing_summary(ledger).collect()
+
+
+def test_fields_are_split_from_left_to_right(spark):
+    from ledgerkit.functions.csv_text import split_fields
+
+    lines = {
+        'A1,5" pipe,C,1': ["A1", '5" pipe', "C", "1"],
+        '"1,250",,"say ""hi""",': ["1,250", None, 'say "hi"', None],
+        ",b": [None, "b"],
+        '"open, end': ['"open', " end"],
+    }
+    df = spark.createDataFrame([(x,) for x in lines], "s string")
+    assert {r[0]: r[1] for r in df.select("s", split_fields(F.col("s"))).collect()} == lines
+    long = spark.createDataFrame([(",".join(['"a,b"'] * 6000),)], "s string")
+    assert long.select(F.size(split_fields(F.col("s")))).first()[0] == 6000

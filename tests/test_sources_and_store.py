@@ -1,7 +1,9 @@
 import os
 
-from feeds import EDGE_DEFAULT, EDGE_FEED1, EDGE_FEED2, SIMPLE_FEED1, SIMPLE_FEED2, feed_df, summary_dict
+import pytest
+from feeds import EDGE_DEFAULT, EDGE_FEED1, EDGE_FEED2, SIMPLE_FEED1, SIMPLE_FEED2, SIMPLE_SUMMARY, feed_df, summary_dict
 
+from ledgerkit.cli import main
 from ledgerkit.operators.cleaning import clean_feed
 from ledgerkit.operators.merging import merge_by_priority
 from ledgerkit.operators.summary import billing_summary
@@ -27,31 +29,75 @@ def test_csv_feeds_give_the_same_summary(spark, work_dir):
     assert got == EDGE_DEFAULT
 
 
+HEADER = ["stt", "date", "client_code", "client_type", "amount"]
+
+
+def test_each_csv_file_is_matched_by_its_own_header(spark, work_dir):
+    write_csv(os.path.join(work_dir, "a b+c.csv"), HEADER, [("S1", "2026-03-04", "A", "C", "100"), ("S2", "2026-03-04", "A")])
+    write_csv(os.path.join(work_dir, "z.csv"), ["Amount", "Client Type", "note", "number", "date", "client code"],
+              [("250", "V", '"x, y"', "S3", "2026-03-04", "A")])
+    raw = read_feed_csv(spark, work_dir, 1)
+    assert summary_dict(billing_summary(merge_by_priority(clean_feed(raw)))) == {("2026-03-04", "A"): (2, 100, 250)}
+    assert {os.path.basename(r[0]) for r in raw.select("src_file").collect()} == {"a b+c.csv", "z.csv"}
+
+
+def test_bad_csv_files_are_named(spark, work_dir):
+    folders = [os.path.join(work_dir, x) for x in ("long", "twice", "short", "broken")]
+    for f in folders:
+        os.makedirs(f)
+    write_csv(f"{folders[0]}/l.csv", HEADER, [("S1", "2026-03-04", "A", "C", "1", "250")])
+    with pytest.raises(Exception, match="l.csv"):
+        read_feed_csv(spark, folders[0], 1).collect()
+    write_csv(f"{folders[1]}/t.csv", [*HEADER, " DATE"], [])
+    with pytest.raises(ValueError, match="t.csv.*collide"):
+        read_feed_csv(spark, folders[1], 1)
+    write_csv(f"{folders[2]}/s.csv", HEADER[:4], [])
+    with pytest.raises(KeyError, match="s.csv.*amount"):
+        read_feed_csv(spark, folders[2], 1)
+    write_csv(f"{folders[3]}/b.csv", HEADER, [("S1", "2026-03-04", '"A\nB"', "C", "7")])
+    assert read_feed_csv(spark, folders[3], 1, multi_line=True).first()["client_code"] == "A\nB"
+
+
+def test_command_writes_the_sorted_report(spark, work_dir):
+    paths = [os.path.join(work_dir, x) for x in ("one.csv", "two.csv")]
+    for path, feed in zip(paths, (SIMPLE_FEED1, SIMPLE_FEED2), strict=True):
+        write_csv(path, HEADER, [r[:5] for r in feed])
+    report = os.path.join(work_dir, "report")
+    main(["--feed1", paths[0], "--feed2", paths[1], "--report", report])
+    text = "".join(open(os.path.join(report, f)).read() for f in sorted(os.listdir(report)) if f.endswith(".csv"))
+    assert text.splitlines() == [
+        "date,client_code,STT Count,Debit,Credit",
+        "2026-03-04,NORTH,3,715,9",
+        "2026-03-04,SOUTH,1,33,0",
+        "2026-03-05,NORTH,1,0,20",
+        "2026-03-05,SOUTH,1,0,850",
+    ]
+
+
 def test_staged_run_reruns_and_restage(spark, work_dir):
     store = BillingStore(spark, os.path.join(work_dir, "store"))
     f1, f2 = feed_df(spark, SIMPLE_FEED1, 1), feed_df(spark, SIMPLE_FEED2, 2)
     first = run_billing(store, f1, f2, os.path.join(work_dir, "report"))
-    assert first.metrics() == {"stt1_rows": 3, "stt2_rows": 2, "merged_rows": 4, "summary_rows": 2}
-    expected = {("2025-11-01", "CL001"): (2, 1000, 500), ("2025-11-02", "CL002"): (2, 300, 100)}
-    assert summary_dict(store.summary()) == expected
+    assert first.metrics() == {"stt1_rows": 5, "stt2_rows": 2, "merged_rows": 6, "summary_rows": 4}
+    assert summary_dict(store.summary()) == SIMPLE_SUMMARY
 
     # Staging the same files again doubles staging and changes nothing else.
     second = run_billing(store, f1, f2, os.path.join(work_dir, "report"))
     assert second.load_id == 2
-    assert store.staging(1).count() == 6
-    assert summary_dict(store.summary()) == expected
+    assert store.staging(1).count() == 10
+    assert summary_dict(store.summary()) == SIMPLE_SUMMARY
 
-    # A later primary-feed row for A002 does not beat the staged correction.
-    later = feed_df(spark, [("A002", "2025-11-03", "CL001", "V", "900", "g.csv", 2, SIMPLE_FEED1[0][7])], 1)
+    # A later primary-feed row for R12 does not beat the staged correction.
+    later = feed_df(spark, [("R12", "2026-03-07", "SOUTH", "V", "900", "g.csv", 2, SIMPLE_FEED1[0][7])], 1)
     run_billing(store, later, feed_df(spark, [], 2), None)
-    assert summary_dict(store.summary()) == expected
+    assert summary_dict(store.summary()) == SIMPLE_SUMMARY
 
-    # A correction moving A001 to another group restates both groups.
-    moved = feed_df(spark, [("A001", "2025-11-02", "CL002", "C", "1000", "h.csv", 2, SIMPLE_FEED1[0][7])], 2)
+    # A correction moving R10 to another group restates both groups.
+    moved = feed_df(spark, [("R10", "2026-03-05", "SOUTH", "C", "640", "h.csv", 2, SIMPLE_FEED1[0][7])], 2)
     run_billing(store, feed_df(spark, [], 1), moved, None)
-    assert summary_dict(store.summary()) == {
-        ("2025-11-01", "CL001"): (1, 0, 500),
-        ("2025-11-02", "CL002"): (3, 1300, 100),
+    assert summary_dict(store.summary()) == SIMPLE_SUMMARY | {
+        ("2026-03-04", "NORTH"): (2, 75, 9),
+        ("2026-03-05", "SOUTH"): (2, 640, 850),
     }
     # Declaring again keeps the data; seq stays unique per table.
     store.declare()
