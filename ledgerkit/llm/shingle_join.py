@@ -29,6 +29,8 @@ SLOT_BITS = 18
 LARGEST_SMALL_SET = 64
 # Chance that a linked pair of large sets shares nothing in the part of the prefix that is kept.
 MISSED = 1e-12
+# Of the smallest hashes of two linked sets, so many at least are common, with the same chance.
+SKETCH, SKETCH_COMMON = 128, 56
 
 
 def _frequent(docs: DataFrame) -> np.ndarray:
@@ -133,14 +135,25 @@ def _whole_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
             sets = [np.unique(s).view(np.int64) for texts in by_bytes(b.column(1).to_pylist()) for s in shingles(texts)]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["id", "set"])
 
-    return stored(docs.join(ids, "id", "left_semi").mapInArrow(run, "id long, set array<long>"), "shingle-sets")
+    found = docs.join(ids, "id", "left_semi").mapInArrow(run, "id long, set array<long>")
+    return stored(found.withColumn("sketch", F.slice("set", 1, SKETCH)), "shingle-sets")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets share at least three quarters of their union."""
-    x = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("s")), "a").join(sets.select(F.col("id").alias("b"), F.col("set").alias("t")), "b")
-    common = F.size(F.array_intersect("s", "t"))
-    return x.where(100 * common >= 75 * (F.size("s") + F.size("t") - common)).select("a", "b")
+    """The pairs ``a``, ``b`` whose sets share at least three quarters of their union.
+
+    Most pairs of large sets that only have a passage in common fall at their sketches, so whole
+    sets are brought together for few.
+    """
+
+    def both(pairs: DataFrame, what: str) -> DataFrame:
+        one, two = (sets.select(F.col("id").alias(k), F.col(what).alias(v)) for k, v in (("a", "s"), ("b", "t")))
+        return pairs.join(one, "a").join(two, "b").withColumn("common", F.size(F.array_intersect("s", "t")))
+
+    smaller = F.least(F.size("s"), F.size("t"))
+    alike = both(pairs, "sketch").where((smaller < SKETCH) | (F.col("common") >= SKETCH_COMMON)).select("a", "b")
+    union = F.size("s") + F.size("t") - F.col("common")
+    return both(stored(alike, "shingle-alike"), "set").where(100 * F.col("common") >= 75 * union).select("a", "b")
 
 
 def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
