@@ -8,7 +8,10 @@ what the next run will bill without writing anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -34,8 +37,16 @@ def rerun_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged_ledger(staged_with_pending(spark, tables_dir))
 
 
-def summary_change_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Billing lines the next run adds, removes or changes versus the summary before it.
+FIGURES = ("stt_count", "debit", "credit")
+
+
+def _changed() -> Column:
+    """True where any old figure differs from its new one, or only one side is there."""
+    return reduce(or_, (~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in FIGURES))
+
+
+def lines_before_and_after(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date and client, the billing line before (``old_*``) and after (``new_*``) the next run.
 
     One aggregation per receipt yields its winner over the history and over
     history plus pending rows; both winners, tagged, feed one aggregation per
@@ -79,16 +90,28 @@ def summary_change_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.when(present, F.coalesce(F.col(f"{prefix}_v").cast("bigint"), zero)).alias(f"{out}_credit"),
         ]
 
-    j = g.select("date", "client_code", *line("o", "old"), *line("n", "new"))
-    same = F.lit(True)
-    for c in ("stt_count", "debit", "credit"):
-        same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    return g.select("date", "client_code", *line("o", "old"), *line("n", "new"))
+
+
+def client_summary_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients and months whose billed totals the next run changes, with the totals before and after."""
+    sides = [f"{side}_{c}" for c in FIGURES for side in ("old", "new")]
+    months = (
+        lines_before_and_after(spark, tables_dir)
+        .groupBy("client_code", F.trunc("date", "month").alias("month"))
+        .agg(*(F.sum(c).cast("bigint").alias(c) for c in sides))
+    )
+    return months.where(_changed())
+
+
+def summary_change_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billing lines the next run adds, removes or changes versus the summary before it."""
     status = (
         F.when(F.col("old_stt_count").isNull(), "added")
         .when(F.col("new_stt_count").isNull(), "removed")
         .otherwise("changed")
     )
-    return j.where(~same).select(
+    return lines_before_and_after(spark, tables_dir).where(_changed()).select(
         "date",
         "client_code",
         status.alias("status"),
@@ -161,23 +184,18 @@ def billing_as_of_each_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         "load_id", "win", F.lag("win").over(by_stt).alias("prev")
     ).where(F.col("prev").isNull() | (F.col("prev") != F.col("win")))
 
-    def contribution(w: str, sign: int) -> DataFrame:
-        side = F.col(f"{w}.client_type")
-        amt = F.col(f"{w}.amount") * sign
-        return changes.where(F.col(w).isNotNull()).select(
-            "load_id",
-            F.col(f"{w}.date").alias("date"),
-            F.col(f"{w}.client_code").alias("client_code"),
-            F.lit(sign).cast("bigint").alias("n"),
-            F.when(side == "C", amt).alias("c"),
-            F.when(side == "V", amt).alias("v"),
-        )
-
-    deltas = (
-        contribution("win", 1)
-        .unionByName(contribution("prev", -1))
-        .groupBy("load_id", "date", "client_code")
-        .agg(F.sum("n").alias("n"), F.sum("c").alias("c"), F.sum("v").alias("v"))
+    # Each change is one row for the group it enters and one for the group it leaves.
+    moves = changes.select(
+        "load_id",
+        F.inline(F.array(*(F.struct(F.lit(sign).alias("n"), F.col(w).alias("w")) for sign, w in ((1, "win"), (-1, "prev"))))),
+    ).where(F.col("w").isNotNull())
+    amount = F.when(F.col("n") > 0, F.col("w.amount")).otherwise(-F.col("w.amount"))
+    deltas = moves.groupBy(
+        "load_id", F.col("w.date").alias("date"), F.col("w.client_code").alias("client_code")
+    ).agg(
+        F.sum("n").alias("n"),
+        F.sum(F.when(F.col("w.client_type") == "C", amount)).alias("c"),
+        F.sum(F.when(F.col("w.client_type") == "V", amount)).alias("v"),
     )
     by_group = Window.partitionBy("date", "client_code").orderBy("load_id")
     upto = by_group.rowsBetween(Window.unboundedPreceding, 0)

@@ -360,6 +360,39 @@ FROM per_load GROUP BY load_id, date, client_code""",
     _STAGED,
 )
 
+CLIENT_ACCOUNT_STATEMENT_SQL = _with(
+    """SELECT client_code, date, CAST(closing - debit + credit AS BIGINT) AS opening_balance, debit, credit,
+  CAST(closing AS BIGINT) AS closing_balance
+FROM (SELECT *, sum(debit - credit) OVER (PARTITION BY client_code ORDER BY date) AS closing FROM summary)"""
+)
+LATE_ROW_IMPACT_SQL = _with(
+    """SELECT CAST(date_trunc('month', date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS receipts,
+  CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_receipts,
+  CAST(coalesce(sum(amount) FILTER (WHERE late AND client_type = 'C'), 0) AS DECIMAL(38,6)) AS late_debit,
+  CAST(coalesce(sum(amount) FILTER (WHERE late AND client_type = 'V'), 0) AS DECIMAL(38,6)) AS late_credit
+FROM (SELECT *, CAST(received_at AS DATE) - CAST(date AS DATE) > 7 AS late,
+        row_number() OVER (PARTITION BY stt ORDER BY feed DESC) AS pick FROM latest)
+WHERE pick = 1 GROUP BY 1"""
+)
+POSSIBLE_DOUBLE_BILLING_SQL = _with(
+    """SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY date, client_code, client_type, amount) AS same_receipts
+  FROM ledger WHERE client_type IN ('C', 'V') AND amount <> 0) WHERE same_receipts > 1"""
+)
+CLIENT_SUMMARY_RESTATEMENT_SQL = _with(
+    """, o AS (SELECT client_code, date_trunc('month', date) AS m, sum(stt_count) AS n, sum(debit) AS d, sum(credit) AS c
+  FROM history_summary GROUP BY ALL),
+a AS (SELECT client_code, date_trunc('month', date) AS m, sum(stt_count) AS n, sum(debit) AS d, sum(credit) AS c
+  FROM rerun_summary GROUP BY ALL)
+SELECT coalesce(o.client_code, a.client_code) AS client_code, CAST(coalesce(o.m, a.m) AS DATE) AS month,
+  o.n AS old_stt_count, a.n AS new_stt_count, o.d AS old_debit, a.d AS new_debit, o.c AS old_credit, a.c AS new_credit
+FROM o FULL OUTER JOIN a ON o.client_code = a.client_code AND o.m = a.m
+WHERE (o.n, o.d, o.c) IS DISTINCT FROM (a.n, a.d, a.c)""",
+    _STAGED,
+)
+STAGING_COMPACTION_SQL = """SELECT feed, stt, date, client_code, client_type, amount, load_id, seq, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed, stt ORDER BY date DESC, load_id DESC, seq DESC) AS rk
+  FROM (SELECT 1 AS feed, * FROM stt1_staged UNION ALL BY NAME SELECT 2 AS feed, * FROM stt2_staged)) WHERE rk = 1"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Reference SQL per job name (jobs whose result SQL can state)."""
@@ -403,6 +436,11 @@ def oracle_queries() -> dict[str, str]:
         "summary_change_by_run": SUMMARY_CHANGE_BY_RUN_SQL,
         "staging_duplicate_loads": STAGING_DUPLICATE_LOADS_SQL,
         "receipt_version_history": RECEIPT_VERSION_HISTORY_SQL,
+        "client_account_statement": CLIENT_ACCOUNT_STATEMENT_SQL,
+        "late_row_impact": LATE_ROW_IMPACT_SQL,
+        "possible_double_billing": POSSIBLE_DOUBLE_BILLING_SQL,
+        "client_summary_restatement": CLIENT_SUMMARY_RESTATEMENT_SQL,
+        "staging_compaction": STAGING_COMPACTION_SQL,
         "keyed_upsert": KEYED_UPSERT_SQL,
         "billing_as_of_each_load": BILLING_AS_OF_EACH_LOAD_SQL,
     }

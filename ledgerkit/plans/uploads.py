@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.csv_text import header_names, split_fields
 from ledgerkit.operators.cleaning import classify, kept_rows
+from ledgerkit.operators.merging import merge_by_priority
+from ledgerkit.operators.summary import billing_summary
 from ledgerkit.plans.inputs import read_table
+from ledgerkit.session import new_work_dir
 from ledgerkit.sources.feeds import REQUIRED
+from ledgerkit.sources.sinks import export_report
 
 INGEST_COLUMNS = (
     "feed",
@@ -120,3 +124,22 @@ def feed_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows of every uploaded file that passes validation."""
     loaded, _ = ingest_lines(read_table(spark, tables_dir, "feed_lines"))
     return loaded
+
+
+def bill_lines(lines: DataFrame, report_path: str, rejected_path: str) -> DataFrame:
+    """Bill the files that pass validation; write the sorted report and the rejected files' reasons.
+
+    Equally dated rows of a receipt are ranked by file name, then by line.
+    """
+    loaded, rejected = ingest_lines(lines)
+    rejected.write.parquet(rejected_path)
+    rows = loaded.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    billing = billing_summary(merge_by_priority(rows))
+    export_report(billing, report_path)
+    return billing
+
+
+def uploaded_files_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billing straight from uploaded CSV files, with report and rejections in a new work folder."""
+    root = new_work_dir(spark, "uploads")
+    return bill_lines(read_table(spark, tables_dir, "feed_lines"), f"{root}/report", f"{root}/rejected")

@@ -5,7 +5,7 @@ import os
 import pytest
 from compare import diff
 
-from ledgerkit.plans import audits, current, history, oracles, quality, staged, uploads
+from ledgerkit.plans import accounts, audits, current, history, oracles, quality, staged, uploads
 
 JOBS = {
     "clean_feed": current.cleaned_feeds,
@@ -21,6 +21,10 @@ JOBS = {
     "billing_as_of_cutoff": current.billing_as_of,
     "summary_reconciliation_checks": current.summary_checks,
     "policy_summary_diff": current.policy_summary_diff,
+    "client_account_statement": accounts.client_account_statement,
+    "late_row_impact": accounts.late_row_impact,
+    "possible_double_billing": accounts.possible_double_billing,
+    "client_summary_restatement": history.client_summary_restatement,
     "override_audit": audits.override_audit,
     "backdated_corrections": audits.backdated_corrections,
     "client_moves": audits.client_moves,
