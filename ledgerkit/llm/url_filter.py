@@ -88,25 +88,26 @@ def filter_urls(
 
     ``rules`` map a host and path start, such as ``example.org/shop/``, to ``allow`` or ``block``.
     Where none fits, boosted trees decide: ``block`` if the URL's probability ``bad`` is over one
-    half.  They learn from ``labelled`` (``url``, ``bad`` as 0 or 1), of which at most
-    ``most_labelled`` distinct URLs are used, chosen by hash.  Besides the URL's own features they
-    see how often its suffix (the last two labels of the host) was labelled and how often bad,
-    without the URL's own label while training.  If all labels agree, or there are none, URLs
-    without a rule get the common label, or ``allow``.  Null URLs have an empty host and path.
+    half.  They are fitted to at most ``most_labelled`` distinct URLs of ``labelled`` (``url``,
+    ``bad`` as 0 or 1), chosen by hash.  Besides the URL's own features they see how often its
+    suffix (the last two labels of the host) was labelled and how often bad, counted over all of
+    ``labelled``, without the URL's own label while training.  If all labels agree, or there are
+    none, URLs without a rule get the common label, or ``allow``.  Null URLs have an empty host and
+    path.
     """
     known = stored(
         labelled.where("url is not null and bad is not null")
         .groupBy("url")
-        .agg(F.max("bad").cast("double").alias("bad"))
-        .orderBy(F.xxhash64("url"), "url")
-        .limit(most_labelled),
+        .agg(F.max("bad").cast("double").alias("bad")),
         "labelled-urls",
     )
     all_known, all_bad = known.agg(F.count("*"), F.coalesce(F.sum("bad"), F.lit(0.0))).first()
     urls = _parts(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url")), "url")
     if 0 < all_bad < all_known:
-        train = lexical_features(_parts(known, "url"))
-        suffixes = train.groupBy("suffix").agg(F.count("*").alias("n"), F.sum("bad").alias("n_bad"))
+        by_suffix = lexical_features(_parts(known, "url")).groupBy("suffix")
+        suffixes = stored(by_suffix.agg(F.count("*").alias("n"), F.sum("bad").alias("n_bad")), "labelled-suffixes")
+        sample = stored(known.orderBy(F.xxhash64("url"), "url").limit(most_labelled), "training-urls")
+        train = lexical_features(_parts(sample, "url"))
         prior = all_bad / all_known
 
         def with_suffix(df: DataFrame, own: Column, own_bad: Column) -> DataFrame:

@@ -45,3 +45,14 @@ def test_rules_come_first_and_trees_learn_from_labels(spark):
     ]
     none = filter_urls(spark.createDataFrame(rows, PAGE), rules, labelled.limit(0))
     assert {r.verdict for r in none.where(F.col("rule").isNull()).collect()} == {"allow"}
+
+
+def test_suffixes_are_known_from_all_labels(spark):
+    # Made-up URLs that differ in nothing but their suffix; the sample holds about one of each suffix.
+    url = lambda site, page: f"http://www.site{site}.net/{page}"
+    labelled = spark.createDataFrame([(url(s, p), s % 2) for s in range(100, 500) for p in range(10, 40)], "url string, bad int")
+    pages = spark.createDataFrame([(s, url(s, 50), "", "", "") for s in range(100, 500)], PAGE)
+    got = filter_urls(pages, {}, labelled, most_labelled=400).collect()
+    assert sum(r.verdict == ("block" if r.page_id % 2 else "allow") for r in got) >= 390
+    one_bad = labelled.withColumn("bad", (F.col("url") == url(100, 10)).cast("int"))
+    assert {r.verdict for r in filter_urls(pages, {}, one_bad, most_labelled=50).collect()} == {"allow"}
