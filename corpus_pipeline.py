@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.jobs import END_OF_DOCUMENT, SEQUENCE_TOKENS, held_out, table, vocabulary
+from ledgerkit.llm.jobs import END_OF_DOCUMENT, SEQUENCE_TOKENS, table, vocabulary
 from ledgerkit.llm.language import UNDETERMINED, identify_languages, learn_languages
 from ledgerkit.llm.mixing import mix_sources
 from ledgerkit.llm.packing import pack
@@ -19,9 +19,11 @@ from ledgerkit.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, and name the language of the others."""
-    counts = learn_languages(docs.where(~held_out(F.col("doc_id"))))
-    judged = identify_languages(docs, counts).where(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents in which no language can be told, and name the language of the others.
+
+    Languages are learned from all labelled documents, so that rare ones are known too.
+    """
+    judged = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
     return judged.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

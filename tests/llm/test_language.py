@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from ledgerkit.llm.language import identify_languages, learn_languages
 from tests.llm.rows import documents, odd_documents
 
@@ -28,3 +29,12 @@ def test_nothing_learned_and_no_rows(spark):
     found = identify_languages(documents(spark), empty)
     assert {r.lang_pred for r in found.collect()} == {"und"} and found.count() == len(odd_documents())
     assert identify_languages(documents(spark, []), empty).where(F.col("score") > 0).count() == 0
+
+
+def test_corpus_learns_languages_of_a_single_document(spark):
+    # Made-up languages, each with its own three letters and one document.
+    rng = random.Random(4)
+    letters = [chr(ord("a") + 3 * i) + chr(ord("b") + 3 * i) + chr(ord("c") + 3 * i) for i in range(8)]
+    rows = [(i, " ".join("".join(rng.choices(abc, k=5)) for _ in range(60)), abc, "s", 0, "", "") for i, abc in enumerate(letters)]
+    got = keep_known_languages(spark, documents(spark, rows), "").collect()
+    assert {r.doc_id: r.lang for r in got} == dict(enumerate(letters))
