@@ -33,7 +33,7 @@ def count_tokens(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: s
     ``spec`` is the text of the vocabulary's JSON file, which travels with the tasks.  No begin or
     end tokens are added; special tokens written in a text count as one token, the library's
     default.  Null and empty texts have 0 bytes and 0 tokens; repeated rows are counted each.
-    Tasks hand texts over in batches of similar size in characters, and long texts in parts.
+    Tasks hand texts over in batches of similar size in bytes, and long texts in parts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
-from itertools import chain
+from itertools import batched, chain
 
 from tokenizers import Tokenizer
 
@@ -62,8 +63,12 @@ class PieceTokenizer:
 
     def _encode(self, pieces: set[str]) -> None:
         """Learn the ids of ``pieces``."""
-        for p in pieces:
-            self.known[p] = self._merged(self.written(p)) if self.written and WORD.fullmatch(p) else self._whole(p)
+        words = {p for p in pieces if WORD.fullmatch(p)} if self.written else set()
+        for p in words:
+            self.known[p] = self._merged(self.written(p))
+        for group in batched(pieces - words, 4096):
+            found = self.tokenizer.encode_batch_fast(list(group), add_special_tokens=False)
+            self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(group, found, strict=True))
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
@@ -81,6 +86,8 @@ _loaded: dict[int, PieceTokenizer] = {}
 
 def shared_tokenizer(spec: str) -> PieceTokenizer:
     """One tokenizer for each vocabulary and Python process, so tasks share its memory."""
+    # A task has one core, so batches are encoded without further threads.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     key = hash(spec)
     if key not in _loaded:
         _loaded[key] = PieceTokenizer(spec)
@@ -88,14 +95,15 @@ def shared_tokenizer(spec: str) -> PieceTokenizer:
 
 
 def by_bytes(texts: list[str | None], most: int = 2_000_000) -> list[list[str]]:
-    """Consecutive texts (null: empty) in batches of about ``most`` characters."""
+    """Consecutive texts (null: empty) in batches of at most ``most`` UTF-8 bytes; a longer text is alone."""
     out: list[list[str]] = [[]]
     size = 0
     for t in texts:
         t = t or ""
-        if size and size + len(t) > most:
+        n = len(t.encode())
+        if size and size + n > most:
             out.append([])
             size = 0
         out[-1].append(t)
-        size += len(t)
+        size += n
     return out

@@ -6,6 +6,7 @@ from tokenizers import Tokenizer
 
 from ledgerkit.llm.packing import SEQUENCE, cheapest_cuts, pack
 from ledgerkit.llm.token_counts import count_tokens, safe_parts
+from ledgerkit.llm.tokens import by_bytes
 from tests.llm.rows import documents, odd_documents
 
 EXTRA = ["a<|endoftext|>b  c ", "don't DON'T..\x1c b\x85 x,,y 4.0!", "é e\u0301, ΑΣ İ ß", "x" * 3000, "漢字 かな\n\n\nB"]
@@ -36,6 +37,10 @@ def test_long_texts_are_cut_without_loss():
         assert "".join(parts) == text and all(len(p) <= 110 for p in parts if "x" not in p)
 
 
+def test_batches_are_alike_in_bytes_whatever_the_script():
+    assert by_bytes(["漢" * 10, None, "漢" * 10, "x" * 30, "é" * 15, "y"], 60) == [["漢" * 10, "", "漢" * 10], ["x" * 30, "é" * 15], ["y"]]
+
+
 def test_packed_pieces_give_every_document_back(spark):
     spec = vocabulary("word_bpe_49k.json")
     plain, got, ends = Tokenizer.from_str(spec), {}, {}
