@@ -17,6 +17,7 @@ from ledgerkit.llm.shingle_join import group_similar
 from ledgerkit.llm.token_counts import count_tokens
 from ledgerkit.llm.url_filter import filter_urls
 from ledgerkit.llm.warc import read_records, write_bundles
+from ledgerkit.llm.whitening import whiten
 
 URL_RULES = {
     "org/": "allow",
@@ -123,3 +124,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return search(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's coordinates on the eight main components, whitened."""
+    return whiten(table(spark, tables_dir, "embeddings"))
