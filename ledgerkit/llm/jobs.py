@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.language import identify_languages, learn_languages
+from ledgerkit.llm.minmax_dedup import group_near_copies
 from ledgerkit.llm.mixing import mix_sources
 from ledgerkit.llm.neighbours import search
 from ledgerkit.llm.packing import pack
@@ -121,6 +122,11 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_similar(table(spark, tables_dir, "documents"))
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents repeat another almost word for word, and which one of each group to keep."""
+    return group_near_copies(table(spark, tables_dir, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return search(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)

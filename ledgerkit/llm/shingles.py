@@ -39,21 +39,21 @@ def _word_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start, _mix((sums[end] - sums[start]) * inverses[start])
 
 
-def shingles(texts: list[str]) -> list[np.ndarray]:
-    """The hashes of each text's shingles, in order and with repeats.
+def shingles(texts: list[str], width: int = WIDTH) -> list[np.ndarray]:
+    """The hashes of each text's shingles of ``width`` words, in order and with repeats.
 
-    A text of fewer than ``WIDTH`` words has one shingle, all its words; one without words has none.
+    A text of fewer words has one shingle, all its words; one without words has none.
     """
     raw = [t.encode("utf-8", "replace") for t in texts]
     start, words = _word_hashes(np.frombuffer(b"\n".join(raw), np.uint8))
     firsts = np.searchsorted(start, np.cumsum([0, *(len(r) + 1 for r in raw)]))
-    joined = words[: max(0, len(words) - WIDTH + 1)]
-    for k in range(1, WIDTH):
-        joined = _mix(joined * U(3) + words[k : len(words) - WIDTH + 1 + k])
+    joined = words[: max(0, len(words) - width + 1)]
+    for k in range(1, width):
+        joined = _mix(joined * U(3) + words[k : len(words) - width + 1 + k])
     out = []
     for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True):
-        if b - a >= WIDTH or a == b:
-            out.append(joined[a : max(a, b - WIDTH + 1)])
+        if b - a >= width or a == b:
+            out.append(joined[a : max(a, b - width + 1)])
         else:
             whole = np.full(1, b - a, np.uint64)
             for w in words[a:b]:

@@ -8,13 +8,13 @@ from ledgerkit.llm.shingle_join import group_similar
 from tests.llm.rows import documents, odd_documents
 
 
-def shingle_set(text):
+def shingle_set(text, width=5):
     w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+    return {tuple(w[i : i + width]) for i in range(max(1, len(w) - width + 1))} if w else set()
 
 
-def plain_groups(texts):
-    sets = {i: shingle_set(t) for i, t in texts.items()}
+def plain_groups(texts, width=5, percent=75):
+    sets = {i: shingle_set(t, width) for i, t in texts.items()}
     root = dict.fromkeys(texts)
     root = {i: i for i in texts}
 
@@ -27,7 +27,7 @@ def plain_groups(texts):
     for k, a in enumerate(ids):
         for b in ids[k + 1 :]:
             common = len(sets[a] & sets[b])
-            if common and 100 * common >= 75 * len(sets[a] | sets[b]):
+            if common and 100 * common >= percent * len(sets[a] | sets[b]):
                 x, y = sorted((top(a), top(b)))
                 root[y] = x
     return {i: (len(sets[i]), top(i)) for i in ids}
