@@ -4,14 +4,14 @@ Each permutation of the shingles gives two values of a document's signature, the
 greatest hash.  Two documents agree in either with a chance equal to the share of shingles that they
 have in common, so half the permutations do, and estimates vary less than with as many least hashes.
 
-Documents that agree in all values of a band meet there.  Of those, the ones whose signatures agree
-in enough bits are compared by their whole sets of shingles, so no link rests on an estimate.
+Documents that agree in all values of a band meet there.  Each also has a parity sketch: every shingle
+flips one bit, so two sketches differ in at most as many bits as the sets do in shingles.  Pairs whose
+sketches differ too much cannot be linked, and the others are compared by their whole sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -27,25 +27,14 @@ WIDTH = 3
 PERCENT = 85
 # A linked pair agrees in none of the bands with a chance of about 6e-9.
 BANDS, PERMUTATIONS = 40, 3
-BITS = 2 * BANDS * PERMUTATIONS
-SKETCH = [f"s{i}" for i in range(-(-BITS // 64))]
+SKETCH_BITS = 2048
 # Odd factors permute 64-bit numbers.
 FACTORS = np.random.default_rng(12).integers(1, 1 << 63, BANDS * PERMUTATIONS, np.uint64) * np.uint64(2) + np.uint64(1)
 FOLD = np.random.default_rng(21).integers(1, 1 << 63, 2 * PERMUTATIONS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def most_differing(bits: int, percent: int, chance: float = 1e-9) -> int:
-    """How many of ``bits`` one-bit values may differ, so that a linked pair has more with ``chance``."""
-    p = (1 - percent / 100) / 2
-    tail, k = 1.0, -1
-    while tail > chance:
-        k += 1
-        tail -= comb(bits, k) * p**k * (1 - p) ** (bits - k)
-    return k
-
-
-def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each band, and one bit of each value, of sets that are not empty."""
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """The values of each set, which must not be empty: the least and the greatest hash by permutation."""
     every = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
     values = np.empty((len(sets), 2 * len(FACTORS)), np.uint64)
@@ -53,11 +42,21 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         hashes = every * factor
         np.minimum.reduceat(hashes, starts, out=values[:, 2 * i])
         np.maximum.reduceat(hashes, starts, out=values[:, 2 * i + 1])
-    bits = np.zeros((len(sets), 64 * len(SKETCH)), bool)
-    bits[:, :BITS] = (values * FOLD[0]) >> np.uint64(63)
-    mixed = (values ^ (values >> np.uint64(31))).reshape(len(sets), BANDS, -1) * FOLD
-    keys = (mixed ^ (mixed >> np.uint64(29))).sum(2) + np.arange(BANDS, dtype=np.uint64) * FOLD[1]
-    return keys.view(np.int64), np.packbits(bits, axis=1).view(np.int64)
+    return values
+
+
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """One key for the values of each band, by set."""
+    mixed = (values ^ (values >> np.uint64(31))).reshape(len(values), BANDS, -1) * FOLD
+    return ((mixed ^ (mixed >> np.uint64(29))).sum(2) + np.arange(BANDS, dtype=np.uint64) * FOLD[1]).view(np.int64)
+
+
+def parity_sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, which bits are flipped an odd number of times, as 64-bit numbers."""
+    bit = np.concatenate(sets) % np.uint64(SKETCH_BITS)
+    own = np.repeat(np.arange(len(sets)), [len(s) for s in sets]) * SKETCH_BITS
+    flips = np.bincount(own + bit.astype(np.int64), minlength=len(sets) * SKETCH_BITS)
+    return np.packbits((flips & 1).astype(bool)).view(np.int64).reshape(len(sets), -1)
 
 
 def _signed(texts: DataFrame) -> DataFrame:
@@ -67,21 +66,21 @@ def _signed(texts: DataFrame) -> DataFrame:
         for b in batches:
             at = 0
             for group in by_bytes(b.column(1).to_pylist()):
-                sets = [np.unique(s) for s in shingles(group, WIDTH)]
                 ids = b.column(0).slice(at, len(group))
                 at += len(group)
+                sets = [np.unique(s) for s in shingles(group, WIDTH)]
                 full = np.flatnonzero([len(s) for s in sets])
-                keys, sketch = np.zeros((len(sets), BANDS), np.int64), np.zeros((len(sets), len(SKETCH)), np.int64)
+                keys, sketch = np.zeros((len(sets), BANDS), np.int64), np.zeros((len(sets), SKETCH_BITS // 64), np.int64)
                 if len(full):
-                    keys[full], sketch[full] = signatures([sets[i] for i in full])
+                    some = [sets[i] for i in full]
+                    keys[full], sketch[full] = band_keys(signatures(some)), parity_sketches(some)
                 sums = [(s.sum(), (s * (s >> np.uint64(17) | np.uint64(1))).sum()) for s in sets]
-                digest = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
-                bands = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, keys.ravel())
-                columns = [ids, pa.array([len(s) for s in sets], pa.int64()), *digest.T.copy(), bands, *sketch.T.copy()]
-                yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=["id", "n", "d1", "d2", "keys", *SKETCH])
+                d1, d2 = np.array(sums, np.uint64).reshape(-1, 2).T.copy().view(np.int64)
+                lists = [pa.FixedSizeListArray.from_arrays(x.ravel(), x.shape[1]).cast(pa.list_(pa.int64())) for x in (keys, sketch)]
+                columns = [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(d1), pa.array(d2), *lists]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "d1", "d2", "keys", "sketch"])
 
-    kinds = ", ".join(f"{s} long" for s in SKETCH)
-    return stored(texts.mapInArrow(run, f"id long, n long, d1 long, d2 long, keys array<long>, {kinds}"), "signatures")
+    return stored(texts.mapInArrow(run, "id long, n long, d1 long, d2 long, keys array<long>, sketch array<long>"), "signatures")
 
 
 def _whole_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -94,11 +93,12 @@ def _whole_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _similar(one: str, other: str) -> Column:
-    """Whether two signatures (columns of structs) can be those of a linked pair."""
+    """False for two sets (columns of structs) that cannot be linked, by their sizes and sketches."""
     a, b = F.col(one), F.col(other)
-    differing = sum((F.bit_count(a[s].bitwiseXOR(b[s])) for s in SKETCH), F.lit(0))
+    differing = sum((F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
     sizes = 100 * F.least(a["n"], b["n"]) >= PERCENT * F.greatest(a["n"], b["n"])
-    return sizes & (differing <= most_differing(BITS, PERCENT))
+    # With s elements in both sets and d in only one, (s - d) / (s + d) is their similarity.
+    return sizes & ((100 + PERCENT) * differing <= (100 - PERCENT) * (a["n"] + b["n"]))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -124,12 +124,12 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = _signed(texts)
     # Equal sets have equal signatures.
-    same = [F.any_value(c).alias(c) for c in ("keys", *SKETCH)]
+    same = [F.any_value(c).alias(c) for c in ("keys", "sketch")]
     classes = stored(found.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("id").alias("id"), *same), "near-copy-classes")
     every = classes.select(F.explode("keys").alias("key"), "id")
     firsts = every.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("c")).where("c > 1").select("key", "first")
     meet = stored(every.join(firsts, "key"), "near-copy-meetings")
-    signature = classes.select("id", F.struct("n", *SKETCH).alias("signature"))
+    signature = classes.select("id", F.struct("n", "sketch").alias("signature"))
     side = lambda i, s: signature.select(F.col("id").alias(i), F.col("signature").alias(s))
 
     stars = meet.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from ledgerkit.llm.minmax_dedup import group_near_copies, signatures
+from ledgerkit.llm.minmax_dedup import group_near_copies, parity_sketches, signatures
 from tests.llm.rows import documents, odd_documents
 from tests.llm.test_shingle_join import edited, plain_groups
 
@@ -27,10 +27,19 @@ def test_values_agree_as_often_as_sets_overlap():
     shares = []
     for _ in range(100):
         x = rng.integers(0, 1 << 63, 260, np.uint64)
-        _, bits = signatures([x[:200], x[60:]])  # 140 of 260 in common
-        shares.append(1 - 2 * np.bitwise_count((bits[0] ^ bits[1]).view(np.uint64)).sum() / 240)
+        one, other = signatures([x[:200], x[60:]])  # 140 of 260 in common
+        shares.append((one == other).mean())
     assert abs(np.mean(shares) - 140 / 260) < 0.03
 
 
+def test_sketches_differ_in_no_more_bits_than_sets_do():
+    rng = np.random.default_rng(4)
+    for common, apart in ((500, 0), (500, 7), (100, 90), (5000, 3000)):
+        x = rng.integers(0, 1 << 63, common + apart, np.uint64)
+        one, other = parity_sketches([x, x[apart:]])
+        bits = np.bitwise_count((one ^ other).view(np.uint64)).sum()
+        assert bits <= apart and (apart > 100 or bits >= 0.8 * apart)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert group_near_copies(documents(spark, [])).count() == 0
