@@ -56,27 +56,32 @@ def latest_per_key(clean: DataFrame) -> DataFrame:
     )
 
 
-def receipt_candidates(clean: DataFrame) -> DataFrame:
+def receipt_candidates(clean: DataFrame, **more: Column) -> DataFrame:
     """Per receipt, the rows each merge policy can pick, from one aggregation.
 
     Columns: ``stt``; ``f1`` and ``f2``, the latest row of feed 1 and of
     feed 2 (null when that feed has no cleaned row); ``recent``, the recency
     winner across both feeds.  Each is a struct holding ``day`` or ``ts`` and
-    the row's values.  Unused candidates are pruned by the optimizer.
+    the row's values.  Unused candidates are pruned by the optimizer.  ``more`` names
+    further aggregates to compute per receipt.
     """
     order = _day_then_file_order()
     return clean.groupBy("stt").agg(
         F.max(F.when(F.col("feed") == 1, order)).alias("f1"),
         F.max(F.when(F.col("feed") == 2, order)).alias("f2"),
         F.max(_recency_order()).alias("recent"),
+        *[c.alias(name) for name, c in more.items()],
     )
 
 
-def priority_ledger(candidates: DataFrame) -> DataFrame:
-    """Ledger rows from candidates: feed 2 overrides feed 1 whatever the dates."""
+def priority_ledger(candidates: DataFrame, *more: str) -> DataFrame:
+    """Ledger rows from candidates: feed 2 overrides feed 1 whatever the dates.
+
+    Columns named in ``more`` are kept.
+    """
     w = F.coalesce(F.col("f2"), F.col("f1"))
     return candidates.select(
-        "stt", w.day.alias("date"), *[w[c].alias(c) for c in VALUE_FIELDS]
+        "stt", w.day.alias("date"), *[w[c].alias(c) for c in VALUE_FIELDS], *more
     )
 
 
@@ -137,13 +142,17 @@ def staged_rank() -> Column:
     )
 
 
-def staged_ledger(staged: DataFrame) -> DataFrame:
-    """The ledger over staged rows of both feeds, one row per receipt.
+def staged_winners(staged: DataFrame) -> DataFrame:
+    """The best staged row of each receipt, with the ``feed``, ``load_id`` and ``seq`` it won by.
 
     ``staged`` has ``feed, stt, date, client_code, client_type, amount,
     load_id, seq, pos`` (see :func:`ledgerkit.operators.staging.staged_rows`).
+    Winners of some loads can stand for all their rows when later loads join them.
     """
     best = staged.groupBy("stt").agg(F.max(staged_rank()).alias("w"))
-    return best.select(
-        "stt", F.col("w.date").alias("date"), *[F.col(f"w.{c}").alias(c) for c in VALUE_FIELDS]
-    )
+    return best.select("stt", *[F.col(f"w.{c}").alias(c) for c in ("date", *VALUE_FIELDS, "feed", "load_id", "seq")])
+
+
+def staged_ledger(staged: DataFrame) -> DataFrame:
+    """The ledger over staged rows of both feeds, one row per receipt."""
+    return staged_winners(staged).select(*LEDGER_COLUMNS)

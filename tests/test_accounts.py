@@ -74,8 +74,8 @@ def test_compaction_keeps_this_and_later_bills(spark, work_dir):
         store.compact_staging()
         assert (store.staging(1).count(), store.staging(2).count()) == (9, 1)
         assert {r[0] for r in store.staging(1).select("load_id").distinct().collect()} == {2}
-    store.rebuild_ledger()
-    assert summary_dict(store.rebuild_summary()) == before
+    store.refresh(whole=True)
+    assert summary_dict(store.summary()) == before
 
     # Another catalog finds the compacted tables, and a later run builds on them.
     again = BillingStore(spark, store.root, database="billing_again")

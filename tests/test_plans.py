@@ -2,7 +2,7 @@
 
 import os
 
-from ledgerkit.plans import current
+from ledgerkit.plans import current, staged
 
 
 def _plan(df):
@@ -32,3 +32,8 @@ def test_result_does_not_depend_on_partitioning(spark, data_root):
     many = current.summary(spark, tables).collect()
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(one) == sorted(many)
+
+
+def test_run_counts_read_each_feed_once(spark, data_root):
+    plan = _plan(staged.billing_run_metrics(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("FileScan parquet") == 2
