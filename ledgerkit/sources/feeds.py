@@ -8,16 +8,19 @@ file and line each row came from and when the file landed.
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from ledgerkit.functions.csv_text import header_names, split_fields
+from pyspark.sql.types import StringType, StructField, StructType
 
 REQUIRED = ("stt", "date", "client_code", "client_type", "amount")
 LINEAGE = ("src_file", "line_no", "received_at")
 RAW_FEED_COLUMNS = ("feed", *REQUIRED, *LINEAGE)
+GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
 
 
 def normalize_name(name: str) -> str:
@@ -77,22 +80,24 @@ def plain_path(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def _csv_records(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    """The records of CSV files with their file, arrival and a position that rises in file order."""
-    text = spark.read.text(path, wholetext=multi_line).select(
-        "value",
-        plain_path(F.col("_metadata.file_path")).alias("src_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.col("_metadata.file_block_start").alias("block"),
-    )
-    if multi_line:
-        records = F.regexp_extract_all("value", F.lit(r'(?:[^"\r\n]++|"[^"]*+"?+)++'), F.lit(0))
-        return text.select("src_file", "received_at", F.posexplode(records).alias("at", "line"))
-    # One task reads a split in order, and a split starts after at least as many bytes as any
-    # earlier task has rows, so its start plus the row's number in the task rises in file order.
-    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    line = F.regexp_replace("value", r"\r$", "")
-    return text.select("src_file", "received_at", (F.col("block") + row).alias("at"), line.alias("line")).where("trim(line) != ''")
+def _first_lines(spark: SparkSession, path: str) -> list[tuple[str, str, str | list[str]]]:
+    """Each different header line of the CSV files in ``path``, one file with it, and where all of them are.
+
+    Files are listed only if headers differ.
+    """
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    lines = spark.read.text(path).select("value", plain_path(F.col("_metadata.file_path")).alias("file"), place.alias("place"))
+    first = lines.where("trim(value) != ''").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    first = first.persist()
+    try:
+        if first.select("header").distinct().count() == 1:
+            one = first.first()
+            return [(one["header"], one["file"], path)]
+        # The paths are handed to Spark's reader, which lists them in this process as well.
+        groups = first.groupBy("header").agg(F.collect_list("file")).collect()
+        return [(header, files[0], [GLOB_CHARACTER.sub(r"\\\g<0>", f) for f in files]) for header, files in groups]
+    finally:
+        first.unpersist()
 
 
 def read_feed_csv(
@@ -101,33 +106,43 @@ def read_feed_csv(
     """Read delivered CSV files of one feed, every column as text.
 
     Columns are matched by name in each file, so files of a folder may order
-    them differently.  A file whose header lacks a column or names one twice
-    raises an error at once, and a row with more fields than its header when
-    it is read; both name the file.  Missing fields at a row's end are null.
+    them differently: Spark's CSV reader takes the files of each header
+    together.  A file whose header lacks a column or names one twice raises an
+    error at once, and a row with more values than its header when it is read;
+    both name the file.  Missing fields at a row's end are null.
 
     Lineage comes from the file: ``src_file`` is its path, ``received_at`` its
     modification time, and ``line_no`` rises in file order.  Set
     ``multi_line`` for files with quoted line breaks; each file is then read
     by a single task.
     """
-    records = _csv_records(spark, path, multi_line)
-    headers = records.groupBy("src_file").agg(F.min(F.struct("at", "line")).alias("first")).select(
-        F.col("src_file").alias("file"), F.col("first.at").alias("top"), header_names(F.col("first.line")).alias("names")
-    )
-    # Few files differ in their header, however many there are.
-    for names, file in headers.groupBy("names").agg(F.min("file")).collect():
-        try:
-            resolve_columns(names)
-        except (KeyError, ValueError) as e:
-            raise type(e)(f"{file}: {e.args[0]}") from None
-    position = lambda name: F.array_position("names", F.lit(name))
-    place = {c: position(c) for c in REQUIRED}
-    place["stt"] = F.when(position("stt") > 0, position("stt")).otherwise(position("number"))
-    fields = split_fields(F.col("line"))
-    too_long = F.raise_error(F.concat(F.lit("more fields than the header in "), "file", F.lit(": "), "line"))
-    rows = records.join(headers, (F.col("src_file") == F.col("file")) & (F.col("at") > F.col("top"))).withColumn("fields", fields)
-    checked = rows.withColumn("fields", F.when(F.size("fields") > F.size("names"), too_long.cast("array<string>")).otherwise(F.col("fields")))
-    return conform_feed(
-        checked.select(*(F.get("fields", (p - 1).cast("int")).alias(c) for c, p in place.items()), "src_file", F.col("at").alias("line_no"), "received_at"),
-        feed,
-    )
+    feeds = [_same_header(spark, *group, feed, multi_line) for group in _first_lines(spark, path)]
+    if not feeds:
+        return conform_feed(spark.createDataFrame([], ", ".join(f"{c} string" for c in REQUIRED)), feed)
+    return reduce(DataFrame.unionByName, feeds)
+
+
+def _same_header(spark: SparkSession, header: str, example: str, paths: str | list[str], feed: int, multi_line: bool) -> DataFrame:
+    """The rows of the CSV files in ``paths``, which all start with the line ``header``."""
+    names = next(csv.reader([header]))
+    try:
+        mapping = resolve_columns(names)
+    except (KeyError, ValueError) as e:
+        raise type(e)(f"{example}: {e.args[0]}") from None
+    schema = StructType([StructField(f"c{i}", StringType()) for i in range(len(names) + 1)])
+    read = spark.read.schema(schema).options(header="true", escape='"', multiLine=multi_line).csv(paths)
+    file = plain_path(F.col("_metadata.file_path"))
+    # A value in the spare last column belongs to no name.
+    too_long = F.raise_error(F.concat(F.lit("more fields than the header in "), file)).cast("string")
+    value = lambda c: F.col(f"c{names.index(mapping[c])}")
+    fields = {c: value(c) for c in REQUIRED}
+    fields["stt"] = F.when(F.col(f"c{len(names)}").isNotNull(), too_long).otherwise(fields["stt"])
+    # One task reads a split in order, and a split starts after at least as many bytes as any
+    # earlier task has rows, so its start plus the row's number in the task rises in file order.
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    lineage = {
+        "src_file": file,
+        "line_no": F.col("_metadata.file_block_start") + row,
+        "received_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
+    }
+    return conform_feed(read.select(*(x.alias(c) for c, x in (fields | lineage).items())), feed)

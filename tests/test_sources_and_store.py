@@ -33,12 +33,12 @@ HEADER = ["stt", "date", "client_code", "client_type", "amount"]
 
 
 def test_each_csv_file_is_matched_by_its_own_header(spark, work_dir):
-    write_csv(os.path.join(work_dir, "a b+c.csv"), HEADER, [("S1", "2026-03-04", "A", "C", "100"), ("S2", "2026-03-04", "A")])
+    write_csv(os.path.join(work_dir, "a b+{c}.csv"), HEADER, [("S1", "2026-03-04", "A", "C", "100"), ("S2", "2026-03-04", "A")])
     write_csv(os.path.join(work_dir, "z.csv"), ["Amount", "Client Type", "note", "number", "date", "client code"],
               [("250", "V", '"x, y"', "S3", "2026-03-04", "A")])
     raw = read_feed_csv(spark, work_dir, 1)
     assert summary_dict(billing_summary(merge_by_priority(clean_feed(raw)))) == {("2026-03-04", "A"): (2, 100, 250)}
-    assert {os.path.basename(r[0]) for r in raw.select("src_file").collect()} == {"a b+c.csv", "z.csv"}
+    assert {os.path.basename(r[0]) for r in raw.select("src_file").collect()} == {"a b+{c}.csv", "z.csv"}
 
 
 def test_bad_csv_files_are_named(spark, work_dir):
