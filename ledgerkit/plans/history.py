@@ -158,8 +158,8 @@ def stale_override_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def billing_as_of_each_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The summary each earlier run reported after its load, replayed from staging.
+def bills_after_each_load(staged: DataFrame) -> DataFrame:
+    """The summary each run reported after its load, replayed from staged rows.
 
     Instead of rebuilding a ledger per load, it tracks when each receipt's
     winner changes: the best row per (receipt, load) is reduced first, a
@@ -169,7 +169,6 @@ def billing_as_of_each_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     each load's summary line, so the work grows with the changes and the
     output, not with receipts times loads.
     """
-    staged = staged_history(spark, tables_dir)
     loads = staged.select("load_id").distinct()
     last_load = staged.agg(F.max("load_id")).scalar()
 
@@ -219,6 +218,18 @@ def billing_as_of_each_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread.join(loads, "load_id", "left_semi")
 
 
+def billing_as_of_each_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary each earlier run reported after its load."""
+    return bills_after_each_load(staged_history(spark, tables_dir))
+
+
+def run_counts(staged: DataFrame) -> DataFrame:
+    """Per load, the rows it staged from each feed, and the ledger's and summary's rows after it."""
+    rows = staged.groupBy("load_id").agg(F.count_if(F.col("feed") == 1).alias("stt1_rows"), F.count_if(F.col("feed") == 2).alias("stt2_rows"))
+    bills = bills_after_each_load(staged).groupBy("load_id").agg(F.sum("stt_count").alias("merged_rows"), F.count("*").alias("summary_rows"))
+    return rows.join(bills, "load_id")
+
+
 def receipt_version_history(
     spark: SparkSession, tables_dir: str, bucket_rows: int = 1 << 20
 ) -> DataFrame:

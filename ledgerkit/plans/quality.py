@@ -13,25 +13,30 @@ from ledgerkit.operators.cleaning import (
     outcome,
 )
 from ledgerkit.plans.inputs import clean_feeds, classified_feeds, raw_feeds
+from ledgerkit.session import new_work_dir
 
 
-def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every feed row cleaning drops, raw values unchanged, with the first reason."""
-    return dropped_rows(classified_feeds(spark, tables_dir))
+def route_feed_rows(raw: DataFrame, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write clean rows and quarantined rows to two separate Parquet folders.
+
+    Returns readers of both.  Each write scans the feeds once; cleaning is a
+    per-row projection, so no shuffle is involved.
+    """
+    classified = classify(raw)
+    kept_rows(classified).write.parquet(clean_path)
+    dropped_rows(classified).write.parquet(quarantine_path)
+    spark = raw.sparkSession
+    return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
 
 
-def route_feed_rows(
-    spark: SparkSession, tables_dir: str, clean_path: str, quarantine_path: str
-) -> tuple[DataFrame, DataFrame]:
-    """Write clean rows and quarantined rows to two separate Parquet sinks.
+def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed row cleaning drops, raw values unchanged, with the first reason.
 
-    Returns readers of both sinks.  Each write scans the feeds once; cleaning
-    is a per-row projection, so no shuffle is involved.
+    They are written apart from the clean rows, both in a new work folder.
     """
-    classified = classified_feeds(spark, tables_dir)
-    kept_rows(classified).write.mode("overwrite").parquet(clean_path)
-    dropped_rows(classified).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
+    root = new_work_dir(spark, "quarantine")
+    _, quarantined = route_feed_rows(raw_feeds(spark, tables_dir), f"{root}/clean", f"{root}/quarantined")
+    return quarantined
 
 
 def coerced_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:

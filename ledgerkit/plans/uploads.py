@@ -120,20 +120,24 @@ def feed_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_files(read_table(spark, tables_dir, "feed_lines")).drop("names")
 
 
-def feed_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned rows of every uploaded file that passes validation."""
-    loaded, _ = ingest_lines(read_table(spark, tables_dir, "feed_lines"))
+def load_lines(lines: DataFrame, rejected_path: str) -> DataFrame:
+    """Cleaned rows of the files that pass validation; writes the other files' reasons."""
+    loaded, rejected = ingest_lines(lines)
+    rejected.write.parquet(rejected_path)
     return loaded
 
 
+def feed_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows of every uploaded file that passes validation, with rejections in a new work folder."""
+    return load_lines(read_table(spark, tables_dir, "feed_lines"), f"{new_work_dir(spark, 'ingest')}/rejected")
+
+
 def bill_lines(lines: DataFrame, report_path: str, rejected_path: str) -> DataFrame:
     """Bill the files that pass validation; write the sorted report and the rejected files' reasons.
 
     Equally dated rows of a receipt are ranked by file name, then by line.
     """
-    loaded, rejected = ingest_lines(lines)
-    rejected.write.parquet(rejected_path)
-    rows = loaded.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    rows = load_lines(lines, rejected_path).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
     billing = billing_summary(merge_by_priority(rows))
     export_report(billing, report_path)
     return billing

@@ -3,12 +3,16 @@ import os
 import pytest
 from feeds import EDGE_DEFAULT, EDGE_FEED1, EDGE_FEED2, SIMPLE_FEED1, SIMPLE_FEED2, SIMPLE_SUMMARY, feed_df, summary_dict
 
+from pyspark.sql import functions as F
+
 from ledgerkit.cli import main
 from ledgerkit.operators.cleaning import clean_feed
 from ledgerkit.operators.merging import merge_by_priority
 from ledgerkit.operators.summary import billing_summary
+from ledgerkit.plans.quality import route_feed_rows
 from ledgerkit.plans.staged import run_billing
 from ledgerkit.sources.feeds import read_feed_csv
+from ledgerkit.sources.sinks import export_report, read_report
 from ledgerkit.sources.store import BillingStore
 
 
@@ -113,3 +117,20 @@ def test_empty_input_gives_header_only_report(spark, work_dir):
     assert store.summary().count() == 0
     text = "".join(open(os.path.join(report, f)).read() for f in os.listdir(report) if f.endswith(".csv"))
     assert text.splitlines()[0] == "date,client_code,STT Count,Debit,Credit"
+
+
+def test_the_report_is_read_back_as_written(spark, work_dir):
+    lines = [("2026-03-05", "a,b", 1, 2, 3), ("2026-03-04", ' "x"', 4, -5, 0), ("2026-03-04", "", 1, 0, 0), ("2026-03-04", "NULL", 9, 9, 9)]
+    summary = spark.createDataFrame(lines, "date string, client_code string, stt_count long, debit long, credit long")
+    path = os.path.join(work_dir, "report")
+    export_report(summary.withColumn("date", F.to_date("date")), path, single_file=True)
+    report = read_report(spark, path)
+    assert report.columns == ["date", "client_code", "STT Count", "Debit", "Credit"]
+    assert [(str(r[0]), *r[1:]) for r in report.collect()] == sorted(lines)
+
+
+def test_dropped_rows_are_written_apart(spark, work_dir):
+    raw = feed_df(spark, EDGE_FEED1, 1)
+    clean, quarantined = route_feed_rows(raw, os.path.join(work_dir, "clean"), os.path.join(work_dir, "bad"))
+    assert {(r.stt, r.reason) for r in quarantined.collect()} == {("E10", "invalid_date"), ("E11", "missing_client_code")}
+    assert clean.count() == len(EDGE_FEED1) - 2
