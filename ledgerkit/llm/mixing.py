@@ -9,6 +9,9 @@ from ledgerkit.llm.storage import stored
 from ledgerkit.llm.text import words
 
 BUCKET_ROWS = 5_000
+# The logarithm of an exponential variable falls into no unit interval with a higher chance, whatever
+# the variable's mean, and so does that of any mixture of them.
+MOST_PER_UNIT = 0.37
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], total: float, most: float) -> DataFrame:
@@ -61,8 +64,9 @@ def mix_sources(
     border is taken in part.  Keys come from ``seed`` and the id, so reruns agree, and rows with
     equal ids and texts are alike.  Null and blank texts have size 0 and are never taken.
 
-    A source's documents are dealt into buckets by key, each of about ``BUCKET_ROWS`` rows, and
-    running sums go through buckets first, so no source has to fit into one task.
+    A source's documents are dealt into buckets by the logarithm of their key, each of at most about
+    ``BUCKET_ROWS`` rows whatever their quality, and running sums go through buckets first, so no
+    source has to fit into one task.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     if quality is None:
@@ -73,7 +77,7 @@ def mix_sources(
             F.col(id_col).alias("id"),
             F.col(source_col).alias("source"),
             F.size(words(text)).cast("long").alias("size"),
-            (1 - F.pow(uniform, 1 / quality.cast("double"))).alias("key"),
+            (-F.log(uniform) / quality.cast("double")).alias("key"),
         ),
         "mix-rows",
     )
@@ -86,12 +90,12 @@ def mix_sources(
             F.col("source").alias("s"),
             "source_size",
             "target",
-            F.ceil(F.col("n") / BUCKET_ROWS).alias("buckets"),
+            (F.col("n") / BUCKET_ROWS).alias("buckets"),
             F.floor(F.col("target") / F.greatest("source_size", F.lit(1))).cast("long").alias("epochs"),
         ),
         "mix-targets",
     )
-    dealt = rows.join(target, F.col("source").eqNullSafe(F.col("s"))).withColumn("bucket", F.floor(F.col("key") * F.col("buckets")))
+    dealt = rows.join(target, F.col("source").eqNullSafe(F.col("s"))).withColumn("bucket", F.floor(F.log("key") * MOST_PER_UNIT * F.col("buckets")))
     before = Window.partitionBy("s").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         dealt.groupBy("s", "bucket")

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections import ChainMap
 from itertools import batched, chain
 
 from tokenizers import Tokenizer
 
 # Unicode's White_Space characters, which is what the vocabularies' own split patterns mean by \s.
 WHITE_SPACE = " \t-\r\x85\xa0  -     　"
+LONGEST_KEPT = 40
 # Places where a text may be cut, because no token of the supported vocabularies (byte-level and
 # word-end BPE) reaches across them and the split pattern looks no further back: before white space
 # that follows something else, and between a word of Latin letters or digits and the punctuation
@@ -39,8 +41,9 @@ def _lowered(word: str) -> str:
 class PieceTokenizer:
     """Token ids (unsigned 32-bit, in the machine's byte order) of texts, encoded piece by piece.
 
-    ``spec`` is the text of a ``tokenizers`` JSON file.  At most about ``remember`` pieces are
-    kept; then the memory starts anew.
+    ``spec`` is the text of a ``tokenizers`` JSON file.  Pieces of up to ``LONGEST_KEPT`` characters
+    are remembered, at most about ``remember`` of them; then the memory starts anew.  Longer ones, such
+    as lines of text without spaces, seldom come back and are encoded each time.
     """
 
     def __init__(self, spec: str, remember: int = 1_200_000) -> None:
@@ -61,14 +64,14 @@ class PieceTokenizer:
     def _merged(self, written: str) -> bytes:
         return array("I", [t.id for t in self.merge(written)]).tobytes()
 
-    def _encode(self, pieces: set[str]) -> None:
-        """Learn the ids of ``pieces``."""
+    def _encoded(self, pieces: set[str]) -> dict[str, bytes]:
+        """The ids of ``pieces``."""
         words = {p for p in pieces if WORD.fullmatch(p)} if self.written else set()
-        for p in words:
-            self.known[p] = self._merged(self.written(p))
+        ids = {p: self._merged(self.written(p)) for p in words}
         for group in batched(pieces - words, 4096):
             found = self.tokenizer.encode_batch_fast(list(group), add_special_tokens=False)
-            self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(group, found, strict=True))
+            ids.update((p, array("I", e.ids).tobytes()) for p, e in zip(group, found, strict=True))
+        return ids
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
@@ -76,8 +79,9 @@ class PieceTokenizer:
         if len(self.known) > self.remember:
             self.known.clear()
         missing = set(chain.from_iterable(pieces)).difference(self.known)
-        self._encode(missing)
-        known = self.known.__getitem__
+        long = {p for p in missing if len(p) > LONGEST_KEPT}
+        self.known.update(self._encoded(missing - long))
+        known = ChainMap(self.known, self._encoded(long)).__getitem__ if long else self.known.__getitem__
         return [b"".join(map(known, p)) for p in pieces]
 
 

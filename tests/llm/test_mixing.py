@@ -1,5 +1,7 @@
 import re
 
+import numpy as np
+
 from ledgerkit.llm import mixing
 from tests.llm.rows import documents, odd_documents
 
@@ -49,5 +51,13 @@ def test_better_documents_are_taken_more_often(spark):
     assert good > 2 * bad
 
 
+def test_buckets_stay_small_whatever_the_quality():
+    rng = np.random.default_rng(2)
+    for quality in (0.1, 1.0, 4.0, rng.uniform(0.1, 1.1, 200_000)):
+        keys = rng.exponential(size=200_000) / quality
+        bucket = np.floor(np.log(keys) * mixing.MOST_PER_UNIT * 200_000 / 1000)
+        assert np.unique(bucket, return_counts=True)[1].max() < 1200
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert mixing.mix_sources(documents(spark, [])).count() == 0

@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 from ledgerkit.llm.packing import SEQUENCE, cheapest_cuts, pack
 from ledgerkit.llm.token_counts import count_tokens, safe_parts
-from ledgerkit.llm.tokens import by_bytes
+from ledgerkit.llm.tokens import PieceTokenizer, by_bytes
 from tests.llm.rows import documents, odd_documents
 
 EXTRA = ["a<|endoftext|>b  c ", "don't DON'T..\x1c b\x85 x,,y 4.0!", "é e\u0301, ΑΣ İ ß", "x" * 3000, "漢字 かな\n\n\nB"]
@@ -41,6 +41,16 @@ def test_batches_are_alike_in_bytes_whatever_the_script():
     assert by_bytes(["漢" * 10, None, "漢" * 10, "x" * 30, "é" * 15, "y"], 60) == [["漢" * 10, "", "漢" * 10], ["x" * 30, "é" * 15], ["y"]]
 
 
+def test_text_without_spaces_is_not_remembered():
+    spec = vocabulary("byte_bpe_50k.json")
+    plain, known = Tokenizer.from_str(spec), PieceTokenizer(spec)
+    rng = np.random.default_rng(6)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x9FA5, 1000))) + " and more" for _ in range(300)]
+    for text, ids in zip(texts, known.ids(texts), strict=True):
+        assert np.frombuffer(ids, np.uint32).tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert sum(len(p) + len(ids) for p, ids in known.known.items()) < 1000
+
+
 def test_packed_pieces_give_every_document_back(spark):
     spec = vocabulary("word_bpe_49k.json")
     plain, got, ends = Tokenizer.from_str(spec), {}, {}
