@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from math import log
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -96,57 +97,64 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
 
 
+GOOD, BAD, NONE = "good", "bad", "none"
+# How often a rule votes before anything is known, on good and on bad texts.
+START = {True: {GOOD: 0.6, BAD: 0.05, NONE: 0.35}, False: {GOOD: 0.2, BAD: 0.4, NONE: 0.4}}
+
+
 @dataclass(frozen=True)
 class VoteModel:
-    """The share of good texts, and for each rule how often it is right on good and on bad texts."""
+    """The share of good texts, and how often each rule votes good, bad or not at all on either kind."""
 
     prior: float
-    on_good: dict[str, float]
-    on_bad: dict[str, float]
+    on_good: dict[str, dict[str, float]]
+    on_bad: dict[str, dict[str, float]]
+
+    def weight(self, rule: str, vote: str) -> float:
+        """What a vote adds to the log-odds that a text is good.
+
+        A vote never counts against what it says: at worst it counts nothing, like abstaining.
+        """
+        gain = log(self.on_good[rule][vote] / self.on_bad[rule][vote])
+        return max(0.0, gain) if vote == GOOD else min(0.0, gain)
 
     def posterior(self) -> Column:
         """The probability that a text is good, from its columns of votes."""
-        log = lambda x: F.log(F.lit(x))
         odds = [
-            F.when(F.col(r) == 1, log(self.on_good[r] / (1 - self.on_bad[r])))
-            .when(F.col(r) == 0, log((1 - self.on_good[r]) / self.on_bad[r]))
-            .otherwise(0.0)
+            F.when(F.col(r) == 1, self.weight(r, GOOD)).when(F.col(r) == 0, self.weight(r, BAD)).otherwise(0.0)
             for r in self.on_good
         ]
-        return 1 / (1 + F.exp(-reduce(add, odds, log(self.prior / (1 - self.prior)))))
+        return 1 / (1 + F.exp(-reduce(add, odds, F.lit(log(self.prior / (1 - self.prior))))))
 
 
-def fit_votes(votes: DataFrame, rules: list[str], rounds: int = 25) -> VoteModel:
+def fit_votes(votes: DataFrame, rules: list[str], rounds: int = 50) -> VoteModel:
     """Estimate the model by expectation-maximisation over the counts of vote patterns.
 
-    There are at most 3 patterns to the power of the rules, whatever the number of texts.  A rule
-    is taken to be right more often than not, which tells good from bad; one that never votes on a
-    class keeps its starting value.
+    There are at most 3 patterns to the power of the rules, whatever the number of texts.  Votes
+    are counted against all texts of a kind, those on which the rule abstains included, so a rule that
+    only ever speaks against texts is judged by how much more often it does so on bad ones.
     """
     patterns = stored(votes.groupBy(*rules).agg(F.count("*").alias("n")).coalesce(1), "vote-patterns")
-    model = VoteModel(0.8, dict.fromkeys(rules, 0.8), dict.fromkeys(rules, 0.8))
+    model = VoteModel(0.8, dict.fromkeys(rules, START[True]), dict.fromkeys(rules, START[False]))
+    shares = {"g": F.col("n") * F.col("p"), "b": F.col("n") * (1 - F.col("p"))}
     for _ in range(rounds):
-        good, bad = F.col("n") * F.col("p"), F.col("n") * (1 - F.col("p"))
-        sums = [F.sum(good).alias("good"), F.sum("n").alias("all")]
-        for r in rules:
-            voted = F.col(r).isNotNull()
-            sums += [
-                F.sum(F.when(voted, good)).alias(f"{r}_good"),
-                F.sum(F.when(F.col(r) == 1, good)).alias(f"{r}_good_right"),
-                F.sum(F.when(voted, bad)).alias(f"{r}_bad"),
-                F.sum(F.when(F.col(r) == 0, bad)).alias(f"{r}_bad_right"),
-            ]
+        sums = [F.sum(n).alias(kind) for kind, n in shares.items()]
+        for kind, n in shares.items():
+            for r in rules:
+                sums += [F.sum(F.when(F.col(r) == v, n)).alias(f"{kind}_{r}_{vote}") for v, vote in ((1, GOOD), (0, BAD))]
         x = patterns.withColumn("p", model.posterior()).agg(*sums).first()
-        if not x["all"]:
+        if x["g"] is None:
             break
-        held = lambda right, of: min(0.99, max(0.55, ((right or 0) + 0.8) / ((of or 0) + 1)))
-        new = VoteModel(
-            min(0.99, max(0.01, x["good"] / x["all"])),
-            {r: held(x[f"{r}_good_right"], x[f"{r}_good"]) for r in rules},
-            {r: held(x[f"{r}_bad_right"], x[f"{r}_bad"]) for r in rules},
-        )
-        settled = abs(new.prior - model.prior) < 1e-5
-        model = new
+
+        def outcomes(kind: str, rule: str) -> dict[str, float]:
+            # Half a text more of each outcome keeps chances above 0.
+            spoken = {v: (x[f"{kind}_{rule}_{v}"] or 0) + 0.5 for v in (GOOD, BAD)}
+            spoken[NONE] = x[kind] + 1.5 - sum(spoken.values())
+            return {v: n / (x[kind] + 1.5) for v, n in spoken.items()}
+
+        prior = min(0.99, max(0.01, x["g"] / (x["g"] + x["b"])))
+        settled = abs(prior - model.prior) < 1e-5
+        model = VoteModel(prior, {r: outcomes("g", r) for r in rules}, {r: outcomes("b", r) for r in rules})
         if settled:
             break
     return model

@@ -1,3 +1,4 @@
+import random
 import re
 
 from ledgerkit.llm.quality import fit_votes, judge_quality
@@ -30,8 +31,6 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_votes_reveal_which_rules_are_right(spark):
     # Made-up votes: 70 % good texts; rule a is right 95 %, b 80 %, c 60 % of the time.
-    import random
-
     rng = random.Random(3)
     rows = []
     for _ in range(20_000):
@@ -40,4 +39,18 @@ def test_votes_reveal_which_rules_are_right(spark):
         rows.append((vote(0.95), vote(0.8), vote(0.6)))
     model = fit_votes(spark.createDataFrame(rows, "a int, b int, c int"), ["a", "b", "c"], rounds=60)
     assert abs(model.prior - 0.7) < 0.08
-    assert model.on_good["a"] > model.on_good["b"] > model.on_good["c"]
+    assert model.weight("a", "good") > model.weight("b", "good") > model.weight("c", "good")
+    assert model.weight("a", "bad") < model.weight("b", "bad") < model.weight("c", "bad")
+
+
+def test_rules_that_only_speak_against_texts_are_judged_too(spark):
+    # Made-up votes: rule x fires on 60 % of the bad texts and 1 % of the good ones, y on 30 % of all.
+    rng = random.Random(7)
+    rows = []
+    for _ in range(20_000):
+        good = rng.random() < 0.8
+        against = lambda on_good, on_bad: 0 if rng.random() < (on_good if good else on_bad) else None
+        both = lambda p: None if rng.random() < 0.3 else int(good == (rng.random() < p))
+        rows.append((against(0.01, 0.6), against(0.3, 0.3), both(0.9), both(0.8)))
+    model = fit_votes(spark.createDataFrame(rows, "x int, y int, a int, b int"), ["x", "y", "a", "b"])
+    assert model.weight("x", "bad") < -2.5 and abs(model.weight("y", "bad")) < 0.2
