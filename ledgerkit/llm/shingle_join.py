@@ -57,16 +57,16 @@ def _frequent(docs: DataFrame) -> np.ndarray:
     return ranks
 
 
-def prefix_length(n: int, frequent: int) -> int:
+def prefix_length(n: int, frequent: int, exact: bool = False) -> int:
     """How many elements of a set of ``n`` a linked set must share one of.
 
     Of ``n`` elements at least three quarters are common, so one is among the first quarter and
     one more.  Elements that are not frequent are in hash order, that is, at random; among enough of
-    them, a common one is missing with a chance of at most ``MISSED``, so large sets need no more.
+    them, a common one is missing with a chance of at most ``MISSED``, so large sets need no more unless ``exact``.
     """
     full = n - (3 * n + 3) // 4 + 1
     share = frequent / n
-    if share < 0.7:
+    if share < 0.7 and not exact:
         common = (0.75 - share) / (1 - share)
         enough = ceil(log(MISSED) / log(1 - common))
         if enough <= n - frequent:
@@ -74,7 +74,7 @@ def prefix_length(n: int, frequent: int) -> int:
     return full
 
 
-def _prefixes(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
+def _prefixes(docs: DataFrame, ranks: np.ndarray, exact: bool) -> DataFrame:
     """Size, digest and prefix (with one element more) of each document's set of shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +85,7 @@ def _prefixes(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                     s = np.unique(s)
                     rank = ranks[(s >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
                     frequent = np.flatnonzero(rank)
-                    k = prefix_length(len(s), len(frequent)) if len(s) else 0
+                    k = prefix_length(len(s), len(frequent), exact) if len(s) else 0
                     order = np.concatenate([s[rank == 0][: k + 1], s[frequent[np.argsort(rank[frequent], kind="stable")]]])[: k + 1]
                     sums = int(s.sum()), int((s * (s >> np.uint64(17) | np.uint64(1))).sum())
                     rows.append((len(s), *np.array(sums, np.uint64).view(np.int64).tolist(), k, order.view(np.int64)))
@@ -139,24 +139,26 @@ def _whole_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return stored(found.withColumn("sketch", F.slice("set", 1, SKETCH)), "shingle-sets")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, exact: bool) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets share at least three quarters of their union.
 
     Most pairs of large sets that only have a passage in common fall at their sketches, so whole
-    sets are brought together for few.
+    sets are brought together for few.  If ``exact``, they are for all.
     """
 
     def both(pairs: DataFrame, what: str) -> DataFrame:
         one, two = (sets.select(F.col("id").alias(k), F.col(what).alias(v)) for k, v in (("a", "s"), ("b", "t")))
         return pairs.join(one, "a").join(two, "b").withColumn("common", F.size(F.array_intersect("s", "t")))
 
-    smaller = F.least(F.size("s"), F.size("t"))
-    alike = both(pairs, "sketch").where((smaller < SKETCH) | (F.col("common") >= SKETCH_COMMON)).select("a", "b")
+    if not exact:
+        smaller = F.least(F.size("s"), F.size("t"))
+        alike = both(pairs, "sketch").where((smaller < SKETCH) | (F.col("common") >= SKETCH_COMMON)).select("a", "b")
+        pairs = stored(alike, "shingle-alike")
     union = F.size("s") + F.size("t") - F.col("common")
-    return both(stored(alike, "shingle-alike"), "set").where(100 * F.col("common") >= 75 * union).select("a", "b")
+    return both(pairs, "set").where(100 * F.col("common") >= 75 * union).select("a", "b")
 
 
-def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", exact: bool = False) -> DataFrame:
     """One row per document: ``id_col``, ``n_shingles`` and ``component_id``.
 
     ``component_id`` is the smallest id that can be reached over links, the document's own
@@ -167,9 +169,12 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Equal sets are joined first and then stand as one.  Sets that meet are first compared with
     the smallest id at their meeting place only, which settles groups of near copies without
     comparing all their pairs; then every two that meet and are not yet in one component.
+
+    A link of large sets is missed with a chance of about 1e-12.  With ``exact``, none is, but more
+    is compared.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = _prefixes(texts, _frequent(texts))
+    found = _prefixes(texts, _frequent(texts), exact)
     classes = found.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("id").alias("id"), F.min(F.struct("k", "prefix")).alias("p"))
     classes = stored(classes.select("id", "n", "d1", "d2", "p.*"), "shingle-classes")
     meet = _meetings(classes)
@@ -181,7 +186,7 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     own = {"n": F.col("n"), "most": F.col("most")}
     stars = meet.join(first, "key").where((F.col("id") > F.col("f.id")) & enough(own, F.col("f")))
     tried = stored(stars.select(F.col("f.id").alias("a"), F.col("id").alias("b")).distinct(), "shingle-pairs")
-    links = stored(_linked(tried, sets), "shingle-links")
+    links = stored(_linked(tried, sets, exact), "shingle-links")
     roots = components(links)
 
     placed = meet.join(roots, "id", "left").select("key", "id", "n", "most", F.coalesce("root", "id").alias("root"))
@@ -191,7 +196,7 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     apart = (F.col("id") < F.col("b")) & (F.col("root") != F.col("other")) & enough(own, F.col("o"))
     rest = open_.join(other, "key").where(apart).select(F.col("id").alias("a"), "b").distinct()
     rest = rest.join(tried, ["a", "b"], "left_anti")
-    roots = components(links.union(_linked(rest, sets)))
+    roots = components(links.union(_linked(rest, sets, exact)))
 
     named = classes.join(roots, "id", "left").select("n", "d1", "d2", F.coalesce("root", "id").alias("component_id"))
     return found.join(named, ["n", "d1", "d2"], "left").select(

@@ -1,3 +1,4 @@
+import hashlib
 import re
 
 from pyspark.sql import functions as F
@@ -61,5 +62,14 @@ def test_masks_replace_whole_spans(spark):
     assert all(not base_spans(new) for _, new in got.values())
 
 
+def test_a_long_list_of_checksums_is_scanned_and_masked(spark):
+    sums = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(60_000)]
+    text = "\n".join(f"é {s}  file{i} token={BARE}" for i, s in enumerate(sums))
+    d = documents(spark, [(1, text, "en", "a", 0, "", "")])
+    found = d.join(find_secrets(d), "doc_id").select("secrets", mask_secrets(F.col("text"), F.col("secrets")).alias("new")).first()
+    assert [(s.start, s.rank, s.end, s.kind) for s in found.secrets] == base_spans(text)
+    assert found.new == "\n".join(f"é <secret>  file{i} <secret>" for i in range(len(sums)))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_secrets(documents(spark, [])).count() == 0

@@ -1,6 +1,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.components import components
@@ -37,7 +38,8 @@ def edited(rng, text, share):
     return " ".join(rng.choice(["x", "y", "zz"]) + str(rng.randrange(99)) if rng.random() < share else w for w in text.split(" "))
 
 
-def test_groups_match_comparing_all_pairs(spark):
+@pytest.mark.parametrize("exact", [False, True])
+def test_groups_match_comparing_all_pairs(spark, exact):
     rng = random.Random(8)
     rows = odd_documents()
     passage = " ".join(f"shared{i}" for i in range(60))
@@ -47,7 +49,7 @@ def test_groups_match_comparing_all_pairs(spark):
         texts += [edited(rng, base, s) for s in (0, 0, 0.01, 0.02, 0.03, 0.04, 0.05, 0.06, 0.08)] + [base.upper(), base + " end", f"one more {base}"]
     texts += [passage + " " + " ".join(f"u{rng.randrange(10**6)}" for _ in range(rng.choice((3, 10, 14, 18, 25, 200)))) for _ in range(60)]
     rows += [(len(rows) + i, t, "en", "a", 0, "", "") for i, t in enumerate(texts)]
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_similar(documents(spark, rows)).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_similar(documents(spark, rows), exact=exact).collect()}
     assert got == plain_groups({r[0]: r[1] for r in rows})
 
 
