@@ -394,6 +394,82 @@ STAGING_COMPACTION_SQL = """SELECT feed, stt, date, client_code, client_type, am
   FROM (SELECT 1 AS feed, * FROM stt1_staged UNION ALL BY NAME SELECT 2 AS feed, * FROM stt2_staged)) WHERE rk = 1"""
 
 
+# The ledger is ranked anew for every moment at which a receipt's rows landed.
+RECEIPT_LEDGER_TIMELINE_SQL = _with(
+    """SELECT stt, valid_from, lead(valid_from) OVER (PARTITION BY stt ORDER BY valid_from) AS valid_to,
+  date, client_code, client_type, amount FROM changes WHERE former IS DISTINCT FROM v""",
+    """,
+moments AS (SELECT DISTINCT stt, received_at AS valid_from FROM clean),
+known AS (
+  SELECT m.stt, m.valid_from, CAST(c.date AS DATE) AS date, c.client_code, c.client_type, c.amount,
+    row_number() OVER (PARTITION BY m.stt, m.valid_from ORDER BY c.feed DESC, CAST(c.date AS DATE) DESC,
+      c.received_at DESC, c.src_file DESC, c.line_no DESC) AS rn
+  FROM moments m JOIN clean c ON c.stt = m.stt AND c.received_at <= m.valid_from
+),
+valued AS (SELECT *, row(date, client_code, client_type, amount) AS v FROM known WHERE rn = 1),
+changes AS (SELECT *, lag(v) OVER (PARTITION BY stt ORDER BY valid_from) AS former FROM valued)""",
+)
+DELIVERED_ROW_TRACE_SQL = _with(
+    """SELECT DISTINCT c.feed, c.src_file, c.line_no,
+  CASE WHEN c.reason IS DISTINCT FROM 'missing_stt' THEN c.stt END AS stt,
+  CASE WHEN c.reason IS NOT NULL THEN 'dropped'
+    WHEN (c.feed, c.src_file, c.line_no) = (w.feed, w.src_file, w.line_no) THEN 'billed' ELSE 'superseded' END AS outcome,
+  c.reason,
+  CASE WHEN (c.feed, c.src_file, c.line_no) <> (w.feed, w.src_file, w.line_no) THEN w.feed END AS by_feed,
+  CASE WHEN (c.feed, c.src_file, c.line_no) <> (w.feed, w.src_file, w.line_no) THEN w.src_file END AS by_file,
+  CASE WHEN (c.feed, c.src_file, c.line_no) <> (w.feed, w.src_file, w.line_no) THEN w.line_no END AS by_line,
+  CAST(w.date AS DATE) AS bill_date, w.client_code AS bill_client_code
+FROM classified c LEFT JOIN won w ON c.reason IS NULL AND c.stt = w.stt""",
+    """,
+won AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY stt ORDER BY feed DESC) AS pick FROM latest) WHERE pick = 1
+)""",
+)
+# The whole ledger is rebuilt for every month's close and the one before it.
+MONTHLY_INVOICES_SQL = _with(
+    """SELECT client_code, month, CAST(sum(debit) AS BIGINT) AS debit, CAST(sum(credit) AS BIGINT) AS credit,
+  CAST(sum(later_debit) AS BIGINT) AS adjusted_debit, CAST(sum(later_credit) AS BIGINT) AS adjusted_credit
+FROM lines WHERE month IN (SELECT m FROM months) GROUP BY client_code, month
+HAVING sum(debit) <> 0 OR sum(credit) <> 0 OR sum(later_debit) <> 0 OR sum(later_credit) <> 0""",
+    """,
+months AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS m FROM clean
+  UNION SELECT CAST(date_trunc('month', received_at - INTERVAL 7 DAY) AS DATE) FROM clean
+),
+cuts AS (SELECT m FROM months UNION SELECT CAST(m - INTERVAL 1 MONTH AS DATE) FROM months),
+ranked AS (
+  SELECT m, stt, CAST(date AS DATE) AS date, client_code, client_type, amount,
+    row_number() OVER (PARTITION BY m, stt ORDER BY feed DESC, CAST(date AS DATE) DESC,
+      received_at DESC, src_file DESC, line_no DESC) AS rn
+  FROM clean JOIN cuts ON received_at < m + INTERVAL 1 MONTH + INTERVAL 7 DAY
+),
+known AS (
+  SELECT m, date, client_code,
+    trunc(coalesce(sum(amount) FILTER (WHERE client_type = 'C'), 0)) AS debit,
+    trunc(coalesce(sum(amount) FILTER (WHERE client_type = 'V'), 0)) AS credit
+  FROM ranked WHERE rn = 1 GROUP BY m, date, client_code
+),
+lines AS (
+  SELECT client_code, m AS month, debit, credit, 0 AS later_debit, 0 AS later_credit
+  FROM known WHERE date_trunc('month', date) = m
+  UNION ALL SELECT client_code, m, 0, 0, debit, credit FROM known WHERE date < m
+  UNION ALL SELECT client_code, CAST(m + INTERVAL 1 MONTH AS DATE), 0, 0, -debit, -credit
+  FROM known WHERE date < m + INTERVAL 1 MONTH
+)""",
+)
+UNUSUAL_RECEIPT_AMOUNTS_SQL = _with(
+    """SELECT l.*, m.amount AS typical_amount
+FROM ledger l JOIN ranked m ON l.client_code = m.client_code AND l.client_type = m.client_type AND m.place = (m.n + 1) // 2
+WHERE l.amount > 0 AND (l.amount >= 10 * m.amount OR 10 * l.amount <= m.amount)""",
+    """,
+ranked AS (
+  SELECT client_code, client_type, amount, count(*) OVER (PARTITION BY client_code, client_type) AS n,
+    row_number() OVER (PARTITION BY client_code, client_type ORDER BY amount) AS place
+  FROM ledger WHERE client_type IN ('C', 'V') AND amount > 0
+)""",
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL per job name (jobs whose result SQL can state)."""
     return {
@@ -439,6 +515,10 @@ def oracle_queries() -> dict[str, str]:
         "client_account_statement": CLIENT_ACCOUNT_STATEMENT_SQL,
         "late_row_impact": LATE_ROW_IMPACT_SQL,
         "possible_double_billing": POSSIBLE_DOUBLE_BILLING_SQL,
+        "monthly_invoices": MONTHLY_INVOICES_SQL,
+        "delivered_row_trace": DELIVERED_ROW_TRACE_SQL,
+        "receipt_ledger_timeline": RECEIPT_LEDGER_TIMELINE_SQL,
+        "unusual_receipt_amounts": UNUSUAL_RECEIPT_AMOUNTS_SQL,
         "client_summary_restatement": CLIENT_SUMMARY_RESTATEMENT_SQL,
         "staging_compaction": STAGING_COMPACTION_SQL,
         "keyed_upsert": KEYED_UPSERT_SQL,

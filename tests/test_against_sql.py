@@ -5,7 +5,7 @@ import os
 import pytest
 from compare import diff
 
-from ledgerkit.plans import accounts, audits, current, history, oracles, quality, staged, uploads
+from ledgerkit.plans import accounts, audits, current, history, invoices, oracles, quality, staged, tracing, uploads
 
 JOBS = {
     "clean_feed": current.cleaned_feeds,
@@ -24,6 +24,10 @@ JOBS = {
     "client_account_statement": accounts.client_account_statement,
     "late_row_impact": accounts.late_row_impact,
     "possible_double_billing": accounts.possible_double_billing,
+    "monthly_invoices": invoices.monthly_invoices,
+    "unusual_receipt_amounts": invoices.unusual_receipt_amounts,
+    "delivered_row_trace": tracing.delivered_row_trace,
+    "receipt_ledger_timeline": tracing.receipt_ledger_timeline,
     "client_summary_restatement": history.client_summary_restatement,
     "override_audit": audits.override_audit,
     "backdated_corrections": audits.backdated_corrections,
