@@ -3,19 +3,18 @@
 Feed rows arrive as a stream in any batching.  A native streaming aggregation
 keyed by receipt keeps, in Spark's checkpointed state store, the best cleaned
 row seen so far from each feed; it emits the receipts a batch changed.  A
-``foreachBatch`` sink turns those into table versions:
-
-* the ledger version of batch ``n`` is the version of batch ``n - 1`` with the
-  changed receipts upserted (whole rows replaced);
-* the summary version of batch ``n`` is the previous one plus, per changed
-  receipt, minus its old ledger row's contribution and plus its new one, so a
-  correction that moves a receipt to another date or client leaves the old
-  group; groups left with no receipts disappear.
-
-Versions are written under ``v=<batch id>`` and only read back for the next
-batch, so a batch replayed after a failure rewrites the same version from the
-same predecessor: the sink is idempotent and a restart neither loses nor
-doubles a row.  No watermark is set, so rows landing weeks late still count.
+``foreachBatch`` sink writes only those:
+
+* for the ledger, the changed receipts' new rows, which replace earlier ones;
+* for the summary, per changed receipt, minus its old ledger row's contribution
+  and plus its new one, so a correction that moves a receipt to another date or
+  client leaves the old group; groups left with no receipts disappear.
+
+Readers put the changes on top of the last whole tables, which are written anew
+after a number of batches.  Every batch has folders of its own, so a batch
+replayed after a failure writes the same rows again: the sink is idempotent and
+a restart neither loses nor doubles a row.  No watermark is set, so rows landing
+weeks late still count.
 """
 
 from __future__ import annotations
@@ -25,14 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerkit.operators.cleaning import clean_feed
-from ledgerkit.operators.merging import VALUE_FIELDS, keyed_upsert
+from ledgerkit.operators.merging import LEDGER_COLUMNS, VALUE_FIELDS
 from ledgerkit.session import path_exists
 
-LEDGER_SCHEMA = "stt string, date date, client_code string, client_type string, amount decimal(28,6)"
-LEVELS_SCHEMA = (
-    "date date, client_code string, stt_count bigint, "
-    "debit_exact decimal(38,6), credit_exact decimal(38,6)"
-)
+SCHEMAS = {
+    "ledger": "stt string, date date, client_code string, client_type string, amount decimal(28,6), batch bigint",
+    "levels": "date date, client_code string, stt_count bigint, debit_exact decimal(38,6), credit_exact decimal(38,6)",
+}
 
 
 def receipt_updates(raw_stream: DataFrame) -> DataFrame:
@@ -60,26 +58,49 @@ def _contributions(ledger_rows: DataFrame, sign: int) -> DataFrame:
     return ledger_rows.select(
         "date",
         "client_code",
-        F.lit(sign).cast("bigint").alias("n"),
-        F.when(F.col("client_type") == "C", amt).alias("c"),
-        F.when(F.col("client_type") == "V", amt).alias("v"),
+        F.lit(sign).cast("bigint").alias("stt_count"),
+        F.when(F.col("client_type") == "C", amt).alias("debit_exact"),
+        F.when(F.col("client_type") == "V", amt).alias("credit_exact"),
+    )
+
+
+def _newest(ledger_rows: DataFrame) -> DataFrame:
+    """Each receipt's row of the last batch that changed it."""
+    values = [c for c in LEDGER_COLUMNS if c != "stt"]
+    best = ledger_rows.groupBy("stt").agg(F.max(F.struct("batch", *values)).alias("r"))
+    return best.select("stt", *(F.col(f"r.{c}").alias(c) for c in values), "r.batch")
+
+
+def _added_up(levels: DataFrame) -> DataFrame:
+    exact = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,6)").alias(c)
+    return levels.groupBy("date", "client_code").agg(
+        F.sum("stt_count").cast("bigint").alias("stt_count"), exact("debit_exact"), exact("credit_exact")
     )
 
 
 class LedgerSink:
-    """``foreachBatch`` sink keeping versioned ledger (and optionally summary) tables."""
+    """``foreachBatch`` sink keeping the ledger, and optionally the summary, as changes by batch.
+
+    After ``whole_after`` batches, the tables are written whole, so readers meet a bounded number
+    of changes.
+    """
 
-    def __init__(self, root: str, with_summary: bool):
+    def __init__(self, root: str, with_summary: bool, whole_after: int = 20):
         self.root = root.rstrip("/")
         self.with_summary = with_summary
+        self.whole_after = whole_after
 
-    def path(self, table: str, batch_id: int) -> str:
-        return f"{self.root}/{table}/v={batch_id}"
+    def path(self, table: str, kind: str, batch_id: int) -> str:
+        return f"{self.root}/{table}/{kind}/v={batch_id}"
 
-    def _read(self, spark: SparkSession, table: str, schema: str, batch_id: int) -> DataFrame:
-        if batch_id < 0:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.path(table, batch_id))
+    def rows(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+        """The last whole table up to ``batch_id`` and all changes since."""
+        whole = latest_version(spark, f"{self.root}/whole", batch_id)
+        paths = [self.path(table, "whole", whole)] if whole >= 0 else []
+        paths += [self.path(table, "changes", i) for i in range(whole + 1, batch_id + 1)]
+        if not paths:
+            return spark.createDataFrame([], SCHEMAS[table])
+        return spark.read.schema(SCHEMAS[table]).parquet(*paths)
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         # Every further use of the batch would run the stateful aggregation again.
@@ -91,32 +112,24 @@ class LedgerSink:
 
     def _write(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
+        if batch_id - 1 - latest_version(spark, f"{self.root}/whole", batch_id - 1) >= self.whole_after:
+            self._write_whole(spark, batch_id - 1)
         changed = _winners(updates)
-        prev = self._read(spark, "ledger", LEDGER_SCHEMA, batch_id - 1)
         if self.with_summary:
-            old_rows = prev.join(changed.select("stt"), "stt", "left_semi")
-            deltas = _contributions(changed, 1).unionByName(_contributions(old_rows, -1))
-            levels = self._read(spark, "levels", LEVELS_SCHEMA, batch_id - 1).select(
-                "date",
-                "client_code",
-                F.col("stt_count").alias("n"),
-                F.col("debit_exact").alias("c"),
-                F.col("credit_exact").alias("v"),
-            )
-            new_levels = (
-                levels.unionByName(deltas)
-                .groupBy("date", "client_code")
-                .agg(
-                    F.sum("n").cast("bigint").alias("stt_count"),
-                    F.coalesce(F.sum("c"), F.lit(0)).cast("decimal(38,6)").alias("debit_exact"),
-                    F.coalesce(F.sum("v"), F.lit(0)).cast("decimal(38,6)").alias("credit_exact"),
-                )
-                .where(F.col("stt_count") > 0)
-            )
-            new_levels.write.mode("overwrite").parquet(self.path("levels", batch_id))
-        keyed_upsert(prev, changed).write.mode("overwrite").parquet(self.path("ledger", batch_id))
+            replaced = self.rows(spark, "ledger", batch_id - 1).join(changed.select("stt"), "stt", "left_semi")
+            levels = _contributions(changed, 1).unionByName(_contributions(_newest(replaced), -1))
+            _added_up(levels).write.mode("overwrite").parquet(self.path("levels", "changes", batch_id))
+        changes = changed.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        changes.write.mode("overwrite").parquet(self.path("ledger", "changes", batch_id))
         record_version(spark, self.root, batch_id)
 
+    def _write_whole(self, spark: SparkSession, batch_id: int) -> None:
+        _newest(self.rows(spark, "ledger", batch_id)).write.mode("overwrite").parquet(self.path("ledger", "whole", batch_id))
+        if self.with_summary:
+            levels = _added_up(self.rows(spark, "levels", batch_id)).where("stt_count > 0")
+            levels.write.mode("overwrite").parquet(self.path("levels", "whole", batch_id))
+        record_version(spark, f"{self.root}/whole", batch_id)
+
 
 def start_ledger_stream(
     raw_stream: DataFrame,
@@ -124,13 +137,14 @@ def start_ledger_stream(
     with_summary: bool = False,
     available_now: bool = True,
     query_name: str | None = None,
+    whole_after: int = 20,
 ) -> StreamingQuery:
     """Start the ledger (and summary) maintenance query; state and progress live in ``root``."""
     writer = (
         receipt_updates(raw_stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
-        .foreachBatch(LedgerSink(root, with_summary))
+        .foreachBatch(LedgerSink(root, with_summary, whole_after))
     )
     if query_name:
         writer = writer.queryName(query_name)
@@ -140,29 +154,32 @@ def start_ledger_stream(
 
 
 def record_version(spark: SparkSession, root: str, batch_id: int) -> None:
-    """Note that every table version of ``batch_id`` is complete."""
+    """Note that everything written for ``batch_id`` is complete."""
     spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(
         f"{root.rstrip('/')}/_versions"
     )
 
 
-def latest_version(spark: SparkSession, root: str) -> int:
-    """The newest complete version id (-1 before the first batch)."""
+def latest_version(spark: SparkSession, root: str, upto: int | None = None) -> int:
+    """The newest complete version id, of those up to ``upto`` if given (-1 if there is none)."""
     path = f"{root.rstrip('/')}/_versions"
     if not path_exists(spark, path):
         return -1
-    v = spark.read.schema("batch_id bigint").parquet(path).agg(F.max("batch_id")).first()[0]
+    versions = spark.read.schema("batch_id bigint").parquet(path)
+    if upto is not None:
+        versions = versions.where(F.col("batch_id") <= upto)
+    v = versions.agg(F.max("batch_id")).first()[0]
     return -1 if v is None else int(v)
 
 
 def ledger_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """The ledger as of ``batch_id``."""
-    return LedgerSink(root, False)._read(spark, "ledger", LEDGER_SCHEMA, batch_id)
+    return _newest(LedgerSink(root, False).rows(spark, "ledger", batch_id)).select(*LEDGER_COLUMNS)
 
 
 def summary_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """The published billing summary as of ``batch_id`` (totals truncated toward zero)."""
-    levels = LedgerSink(root, True)._read(spark, "levels", LEVELS_SCHEMA, batch_id)
+    levels = _added_up(LedgerSink(root, True).rows(spark, "levels", batch_id)).where("stt_count > 0")
     return levels.select(
         "date",
         "client_code",

@@ -1,9 +1,12 @@
 import os
 
+import pytest
 from feeds import EDGE_FEED1, EDGE_FEED2, RAW_SCHEMA, feed_df
 
+from pyspark.sql import functions as F
+
 from ledgerkit.operators.cleaning import clean_feed, quarantine
-from ledgerkit.operators.merging import merge_by_priority
+from ledgerkit.operators.merging import VALUE_FIELDS, merge_by_priority
 from ledgerkit.operators.summary import billing_summary
 from ledgerkit.sources.feeds import conform_feed
 from ledgerkit.streaming import ledger, quarantine as routing
@@ -21,14 +24,15 @@ def _land(spark, landing, feed, rows):
     spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{landing}/feed{feed}")
 
 
-def test_ledger_and_summary_survive_restart(spark, work_dir):
+@pytest.mark.parametrize("whole_after", [1, 20])
+def test_ledger_and_summary_survive_restart(spark, work_dir, whole_after):
     landing, root = os.path.join(work_dir, "landing"), os.path.join(work_dir, "out")
     # The correction lands first, the primary rows after a restart.
     _land(spark, landing, 2, EDGE_FEED2)
     _land(spark, landing, 1, EDGE_FEED1[:4])
-    ledger.start_ledger_stream(_stream(spark, landing), root, with_summary=True).awaitTermination()
+    ledger.start_ledger_stream(_stream(spark, landing), root, with_summary=True, whole_after=whole_after).awaitTermination()
     _land(spark, landing, 1, EDGE_FEED1[4:])
-    ledger.start_ledger_stream(_stream(spark, landing), root, with_summary=True).awaitTermination()
+    ledger.start_ledger_stream(_stream(spark, landing), root, with_summary=True, whole_after=whole_after).awaitTermination()
     v = ledger.latest_version(spark, root)
     raw = feed_df(spark, EDGE_FEED1, 1).unionByName(feed_df(spark, EDGE_FEED2, 2))
     want_ledger = merge_by_priority(clean_feed(raw))
@@ -37,6 +41,14 @@ def test_ledger_and_summary_survive_restart(spark, work_dir):
     want = billing_summary(want_ledger)
     got = ledger.summary_version(spark, root, v)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # A batch replayed after a stop changes nothing, and whole tables are written only when due.
+    replayed = spark.read.schema(ledger.SCHEMAS["ledger"]).parquet(f"{root}/ledger/changes/v={v}").withColumn("day", F.col("date"))
+    values = F.struct("day", *VALUE_FIELDS)
+    updates = replayed.select("stt", values.alias("f1"), values.alias("f2"))
+    ledger.LedgerSink(root, True, whole_after)(spark.createDataFrame(updates.collect(), updates.schema), v)
+    again = ledger.summary_version(spark, root, v)
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+    assert os.path.exists(f"{root}/ledger/whole") == (whole_after == 1)
 
 
 def test_quarantine_routes_each_row_once(spark, work_dir):
