@@ -1,20 +1,18 @@
 """Continuous receipt ledger and billing summary.
 
-Feed rows arrive as a stream in any batching.  A native streaming aggregation
-keyed by receipt keeps, in Spark's checkpointed state store, the best cleaned
-row seen so far from each feed; it emits the receipts a batch changed.  A
-``foreachBatch`` sink writes only those:
+Feed rows arrive as a stream in any batching.  A ``foreachBatch`` sink reduces each batch to the
+best cleaned row per receipt and writes those rows with what they rank by.  The ledger is each
+receipt's best row of all batches, so a batch costs what it holds, nothing is kept in memory
+between batches, and rows landing weeks late still count.
 
-* for the ledger, the changed receipts' new rows, which replace earlier ones;
-* for the summary, per changed receipt, minus its old ledger row's contribution
-  and plus its new one, so a correction that moves a receipt to another date or
-  client leaves the old group; groups left with no receipts disappear.
+For the summary, a batch is also compared with the ledger before it: per changed receipt, minus its
+old ledger row's contribution and plus its new one, so a correction that moves a receipt to another
+date or client leaves the old group; groups left with no receipts disappear.
 
 Readers put the changes on top of the last whole tables, which are written anew
 after a number of batches.  Every batch has folders of its own, so a batch
 replayed after a failure writes the same rows again: the sink is idempotent and
-a restart neither loses nor doubles a row.  No watermark is set, so rows landing
-weeks late still count.
+a restart neither loses nor doubles a row.
 """
 
 from __future__ import annotations
@@ -22,19 +20,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerkit.operators.cleaning import clean_feed
 from ledgerkit.operators.merging import LEDGER_COLUMNS, VALUE_FIELDS
 from ledgerkit.session import path_exists
 
+# After the receipt, a ledger row's columns are in the order by which rows of a receipt are ranked.
 SCHEMAS = {
-    "ledger": "stt string, date date, client_code string, client_type string, amount decimal(28,6), batch bigint",
+    "ledger": "stt string, feed int, date date, received_at timestamp_ntz, src_file string, line_no bigint, "
+    "client_code string, client_type string, amount decimal(28,6)",
     "levels": "date date, client_code string, stt_count bigint, debit_exact decimal(38,6), credit_exact decimal(38,6)",
 }
 
 
-def receipt_updates(raw_stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: per receipt, the best cleaned row of each feed so far."""
+RANKED = [c.split(" ")[0] for c in SCHEMAS["ledger"].split(", ")][1:]
+REPLACED = "replaced struct<date:date,client_code:string,client_type:string,amount:decimal(28,6)>"
+
+
+def receipt_updates(raw: DataFrame) -> DataFrame:
+    """Per receipt, the best cleaned row of each feed."""
     order = F.struct(
         F.col("date").cast("date").alias("day"),
         "received_at",
@@ -42,15 +47,20 @@ def receipt_updates(raw_stream: DataFrame) -> DataFrame:
         "line_no",
         *VALUE_FIELDS,
     )
-    return clean_feed(raw_stream).groupBy("stt").agg(
+    return clean_feed(raw).groupBy("stt").agg(
         F.max(F.when(F.col("feed") == 1, order)).alias("f1"),
         F.max(F.when(F.col("feed") == 2, order)).alias("f2"),
     )
 
 
 def _winners(updates: DataFrame) -> DataFrame:
+    """Ledger rows from updates, whose rows need not tell where they came from."""
     w = F.coalesce(F.col("f2"), F.col("f1"))
-    return updates.select("stt", w.day.alias("date"), *[w[c].alias(c) for c in VALUE_FIELDS])
+    known = updates.schema["f1"].dataType.names
+    values = {c: w[c] if c in known else F.lit(None) for c in RANKED}
+    values |= {"feed": F.when(F.col("f2").isNotNull(), 2).otherwise(1), "date": w.day}
+    rows = updates.select("stt", *(v.alias(c) for c, v in values.items()))
+    return rows.to(StructType.fromDDL(SCHEMAS["ledger"]))
 
 
 def _contributions(ledger_rows: DataFrame, sign: int) -> DataFrame:
@@ -65,10 +75,19 @@ def _contributions(ledger_rows: DataFrame, sign: int) -> DataFrame:
 
 
 def _newest(ledger_rows: DataFrame) -> DataFrame:
-    """Each receipt's row of the last batch that changed it."""
-    values = [c for c in LEDGER_COLUMNS if c != "stt"]
-    best = ledger_rows.groupBy("stt").agg(F.max(F.struct("batch", *values)).alias("r"))
-    return best.select("stt", *(F.col(f"r.{c}").alias(c) for c in values), "r.batch")
+    """Each receipt's best row."""
+    best = ledger_rows.groupBy("stt").agg(F.max(F.struct(*RANKED)).alias("r"))
+    return best.select("stt", "r.*")
+
+
+def _changes(ledger_rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of ``batch`` that enter the ledger, each with the values it replaces."""
+    row = F.struct(*RANKED)
+    sides = ledger_rows.select("stt", row.alias("old"), F.lit(None).cast(batch.select(row).schema[0].dataType).alias("new"))
+    sides = sides.unionByName(batch.select("stt", row.alias("new")), allowMissingColumns=True)
+    best = sides.groupBy("stt").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    replaced = F.when(F.col("old").isNotNull(), F.struct(*(F.col(f"old.{c}").alias(c) for c in LEDGER_COLUMNS[1:])))
+    return best.where("new > old OR old IS NULL").select("stt", "new.*", replaced.alias("replaced"))
 
 
 def _added_up(levels: DataFrame) -> DataFrame:
@@ -103,24 +122,18 @@ class LedgerSink:
         return spark.read.schema(SCHEMAS[table]).parquet(*paths)
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        # Every further use of the batch would run the stateful aggregation again.
-        updates = updates.persist()
-        try:
-            self._write(updates, batch_id)
-        finally:
-            updates.unpersist()
-
-    def _write(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         if batch_id - 1 - latest_version(spark, f"{self.root}/whole", batch_id - 1) >= self.whole_after:
             self._write_whole(spark, batch_id - 1)
-        changed = _winners(updates)
+        changed, path = _winners(updates), self.path("ledger", "changes", batch_id)
         if self.with_summary:
-            replaced = self.rows(spark, "ledger", batch_id - 1).join(changed.select("stt"), "stt", "left_semi")
-            levels = _contributions(changed, 1).unionByName(_contributions(_newest(replaced), -1))
+            _changes(self.rows(spark, "ledger", batch_id - 1), changed).write.mode("overwrite").parquet(path)
+            written = spark.read.schema(f"{SCHEMAS['ledger']}, {REPLACED}").parquet(path)
+            replaced = written.where("replaced IS NOT NULL").select("replaced.*")
+            levels = _contributions(written, 1).unionByName(_contributions(replaced, -1))
             _added_up(levels).write.mode("overwrite").parquet(self.path("levels", "changes", batch_id))
-        changes = changed.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        changes.write.mode("overwrite").parquet(self.path("ledger", "changes", batch_id))
+        else:
+            changed.write.mode("overwrite").parquet(path)
         record_version(spark, self.root, batch_id)
 
     def _write_whole(self, spark: SparkSession, batch_id: int) -> None:
@@ -139,12 +152,11 @@ def start_ledger_stream(
     query_name: str | None = None,
     whole_after: int = 20,
 ) -> StreamingQuery:
-    """Start the ledger (and summary) maintenance query; state and progress live in ``root``."""
+    """Start the ledger (and summary) maintenance query; tables and progress live in ``root``."""
+    sink = LedgerSink(root, with_summary, whole_after)
     writer = (
-        receipt_updates(raw_stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
-        .foreachBatch(LedgerSink(root, with_summary, whole_after))
+        raw_stream.writeStream.option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
+        .foreachBatch(lambda raw, batch_id: sink(receipt_updates(raw), batch_id))
     )
     if query_name:
         writer = writer.queryName(query_name)

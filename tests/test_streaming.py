@@ -61,3 +61,15 @@ def test_quarantine_routes_each_row_once(spark, work_dir):
     assert routing.routed_quarantine(spark, root).exceptAll(quarantine(raw)).count() == 0
     assert routing.routed_quarantine(spark, root).count() == quarantine(raw).count()
     assert routing.routed_clean(spark, root).count() == clean_feed(raw).count()
+
+
+def test_the_ledger_stream_keeps_no_receipts_between_batches(spark, work_dir):
+    landing, root = os.path.join(work_dir, "landing"), os.path.join(work_dir, "out")
+    _land(spark, landing, 2, EDGE_FEED2)
+    for rows in (EDGE_FEED1[4:], EDGE_FEED1[:4]):
+        _land(spark, landing, 1, rows)
+    ledger.start_ledger_stream(_stream(spark, landing), root).awaitTermination()
+    got = ledger.ledger_version(spark, root, ledger.latest_version(spark, root))
+    want = merge_by_priority(clean_feed(feed_df(spark, EDGE_FEED1, 1).unionByName(feed_df(spark, EDGE_FEED2, 2))))
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert not os.path.exists(f"{root}/_checkpoint/state")
