@@ -1,7 +1,8 @@
 """Continuous receipt ledger and billing summary.
 
 Feed rows arrive as a stream in any batching.  A ``foreachBatch`` sink reduces each batch to the
-best cleaned row per receipt and writes those rows with what they rank by.  The ledger is each
+best cleaned row per receipt and writes those rows with what they rank by.  Both this and the
+comparison with the ledger come from one grouping by receipt.  The ledger is each
 receipt's best row of all batches, so a batch costs what it holds, nothing is kept in memory
 between batches, and rows landing weeks late still count.
 
@@ -53,6 +54,11 @@ def receipt_updates(raw: DataFrame) -> DataFrame:
     )
 
 
+def ranked_rows(raw: DataFrame) -> DataFrame:
+    """The cleaned rows in the ledger's columns, several per receipt."""
+    return clean_feed(raw).withColumn("date", F.col("date").cast("date")).select("stt", *RANKED)
+
+
 def _winners(updates: DataFrame) -> DataFrame:
     """Ledger rows from updates, whose rows need not tell where they came from."""
     w = F.coalesce(F.col("f2"), F.col("f1"))
@@ -81,7 +87,7 @@ def _newest(ledger_rows: DataFrame) -> DataFrame:
 
 
 def _changes(ledger_rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of ``batch`` that enter the ledger, each with the values it replaces."""
+    """Each receipt's best row of ``batch``, if it enters the ledger, with the values it replaces."""
     row = F.struct(*RANKED)
     sides = ledger_rows.select("stt", row.alias("old"), F.lit(None).cast(batch.select(row).schema[0].dataType).alias("new"))
     sides = sides.unionByName(batch.select("stt", row.alias("new")), allowMissingColumns=True)
@@ -122,18 +128,23 @@ class LedgerSink:
         return spark.read.schema(SCHEMAS[table]).parquet(*paths)
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
+        """Take up a batch given as :func:`receipt_updates`."""
+        self.add(_winners(updates), batch_id)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Take up a batch of rows in the ledger's columns; a receipt may have several."""
+        spark = rows.sparkSession
         if batch_id - 1 - latest_version(spark, f"{self.root}/whole", batch_id - 1) >= self.whole_after:
             self._write_whole(spark, batch_id - 1)
-        changed, path = _winners(updates), self.path("ledger", "changes", batch_id)
+        path = self.path("ledger", "changes", batch_id)
         if self.with_summary:
-            _changes(self.rows(spark, "ledger", batch_id - 1), changed).write.mode("overwrite").parquet(path)
+            _changes(self.rows(spark, "ledger", batch_id - 1), rows).write.mode("overwrite").parquet(path)
             written = spark.read.schema(f"{SCHEMAS['ledger']}, {REPLACED}").parquet(path)
             replaced = written.where("replaced IS NOT NULL").select("replaced.*")
             levels = _contributions(written, 1).unionByName(_contributions(replaced, -1))
             _added_up(levels).write.mode("overwrite").parquet(self.path("levels", "changes", batch_id))
         else:
-            changed.write.mode("overwrite").parquet(path)
+            _newest(rows).write.mode("overwrite").parquet(path)
         record_version(spark, self.root, batch_id)
 
     def _write_whole(self, spark: SparkSession, batch_id: int) -> None:
@@ -156,7 +167,7 @@ def start_ledger_stream(
     sink = LedgerSink(root, with_summary, whole_after)
     writer = (
         raw_stream.writeStream.option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
-        .foreachBatch(lambda raw, batch_id: sink(receipt_updates(raw), batch_id))
+        .foreachBatch(lambda raw, batch_id: sink.add(ranked_rows(raw), batch_id))
     )
     if query_name:
         writer = writer.queryName(query_name)

@@ -73,3 +73,13 @@ def test_the_ledger_stream_keeps_no_receipts_between_batches(spark, work_dir):
     want = merge_by_priority(clean_feed(feed_df(spark, EDGE_FEED1, 1).unionByName(feed_df(spark, EDGE_FEED2, 2))))
     assert sorted(got.collect()) == sorted(want.collect())
     assert not os.path.exists(f"{root}/_checkpoint/state")
+
+
+def test_a_batch_may_hold_a_receipt_several_times(spark, work_dir):
+    sink = ledger.LedgerSink(work_dir, with_summary=True)
+    raw = feed_df(spark, EDGE_FEED1, 1).unionByName(feed_df(spark, EDGE_FEED2, 2))
+    sink.add(ledger.ranked_rows(raw), 0)
+    sink.add(ledger.ranked_rows(raw.unionByName(raw)), 1)
+    want = merge_by_priority(clean_feed(raw))
+    assert sorted(ledger.ledger_version(spark, work_dir, 1).collect()) == sorted(want.collect())
+    assert sorted(ledger.summary_version(spark, work_dir, 1).collect()) == sorted(billing_summary(want).collect())
