@@ -9,6 +9,10 @@ accepted files load, exactly like :mod:`ledgerkit.plans.uploads`.  Results go
 to ``loaded/batch=<id>`` and ``rejected/batch=<id>``, replaced if a batch runs
 again, so with the checkpointed file log a restart neither reloads nor skips a
 file.
+
+A file is named by its path below the landing folder.  Files that a Spark job
+lands with ``partitionBy`` have their name in the folder instead, as in
+``upload=<name>/part-0.txt``.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ REJECTED_SCHEMA = (
 )
 # The feed a file belongs to is named by a folder such as ".../feed2/...".
 FEED_FOLDER = r"(?:^|/)feed(\d+)/"
+# The folder that names a file landed by a Spark job; the writer escapes the name.
+NAME_FOLDER = r"(?:^|/)upload=([^/]+)/[^/]+$"
 
 
 def number_lines(rows: DataFrame, landing_dir: str) -> DataFrame:
@@ -48,7 +54,8 @@ def number_lines(rows: DataFrame, landing_dir: str) -> DataFrame:
     offsets = splits.select(
         "path", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
     )
-    file_name = F.substring_index(plain_path(F.col("path")), marker, -1)
+    below = F.substring_index(plain_path(F.col("path")), marker, -1)
+    file_name = F.when(below.rlike(NAME_FOLDER), plain_path(F.regexp_extract(below, NAME_FOLDER, 1))).otherwise(below)
     return rows.join(offsets, ["path", "block"]).select(
         file_name.alias("file_name"),
         F.regexp_extract(file_name, FEED_FOLDER, 1).cast("int").alias("feed"),
