@@ -4,6 +4,9 @@ A ``foreachBatch`` sink writes each batch's clean and quarantined rows to two
 separate folders under ``batch=<id>``, replacing that batch's folder if it is
 run again after a failure; together with the checkpointed source offsets every
 input row lands in exactly one of the two outputs, once.
+
+Each output reads the batch for itself.  Finding the bad rows takes little work,
+while keeping a large batch's classified rows for both would take more than that.
 """
 
 from __future__ import annotations
@@ -37,16 +40,9 @@ class RouteSink:
         self.root = root.rstrip("/")
 
     def __call__(self, raw: DataFrame, batch_id: int) -> None:
-        classified = classify(raw).persist()
-        try:
-            kept_rows(classified).write.mode("overwrite").parquet(
-                f"{self.root}/clean/batch={batch_id}"
-            )
-            dropped_rows(classified).write.mode("overwrite").parquet(
-                f"{self.root}/quarantine/batch={batch_id}"
-            )
-        finally:
-            classified.unpersist()
+        classified = classify(raw)
+        kept_rows(classified).write.mode("overwrite").parquet(f"{self.root}/clean/batch={batch_id}")
+        dropped_rows(classified).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
 
 
 def start_quarantine_stream(

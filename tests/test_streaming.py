@@ -83,3 +83,12 @@ def test_a_batch_may_hold_a_receipt_several_times(spark, work_dir):
     want = merge_by_priority(clean_feed(raw))
     assert sorted(ledger.ledger_version(spark, work_dir, 1).collect()) == sorted(want.collect())
     assert sorted(ledger.summary_version(spark, work_dir, 1).collect()) == sorted(billing_summary(want).collect())
+
+
+def test_quarantine_keeps_no_batch_in_memory(spark, work_dir, monkeypatch):
+    raw = feed_df(spark, EDGE_FEED1, 1)
+    kept = []
+    monkeypatch.setattr(type(raw), "persist", lambda self, *level: kept.append(self) or self)
+    routing.RouteSink(work_dir)(raw, 0)
+    assert routing.routed_quarantine(spark, work_dir).count() == quarantine(raw).count() > 0
+    assert not kept
