@@ -118,6 +118,15 @@ def test_unicode_whitespace_is_trimmed(spark):
     assert got == "A1"
 
 
+@pytest.mark.parametrize("end", ["", "\n", "\r\n", "\x85", "\u2028", " "])
+def test_values_before_a_line_break_are_cleaned_like_others(spark, end):
+    from ledgerkit.functions.cleaning import parse_amount, parse_date, strip_ws
+
+    row = spark.createDataFrame([("A1" + end, "2026-03-04" + end, "12.5" + end)], "s string, d string, a string")
+    got = row.select(strip_ws(F.col("s")), parse_date(F.col("d")).cast("string"), parse_amount(F.col("a")).cast("string")).first()
+    assert tuple(got) == ("A1", "2026-03-04 00:00:00", "12.500000")
+
+
 def test_missing_columns_are_all_named(spark):
     df = spark.createDataFrame([("1", "A", "C")], "stt string, client_code string, client_type string")
     with pytest.raises(KeyError) as e:
